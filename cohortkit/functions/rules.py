@@ -120,6 +120,12 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
     return micros.cast("double") / F.lit(86_400_000_000.0)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
+
+
 def month_start(ts: Column | str) -> Column:
-    """First day of the calendar month of a timestamp, as a date (session zone)."""
-    return F.trunc(F.to_date(col_of(ts)), "month")
+    """First day of the UTC calendar month of a timestamp, as a date."""
+    return F.trunc(utc_date(ts), "month")
