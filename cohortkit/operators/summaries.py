@@ -175,7 +175,7 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     frame = (
         spark.range(bins)
         .select(F.col("id").cast("int").alias("bin"), bounds.alias("_b"))
-        .filter(F.col("_b").isNotNull())
+        .filter(F.col("_b.lo").isNotNull())
         .select("bin", F.col("_b.lo").alias("_lo"), F.col("_b.w").alias("_w"))
     )
     out = frame.join(counts, on="bin", how="left").select(

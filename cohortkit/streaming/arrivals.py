@@ -1,72 +1,47 @@
 """Stateful handling of case rows arriving as a stream.
 
 ``first_arrivals`` keeps, per key, only the row that arrived first, however
-late a repeat or re-delivery comes.  Spark's ``dropDuplicates`` keeps an
-arbitrary row when two rows of one key share a micro-batch; here each key's
-group inside a batch is reduced to its earliest row, and the key's state
-(kept in the state store, e.g. RocksDB on a cluster) records that it has
-been emitted.
+late a repeat or re-delivery comes.  Spark's ``dropDuplicates`` alone keeps
+an arbitrary row when two rows of one key share a micro-batch, so it runs in
+two native stateful steps:
+
+1. Within each micro-batch, every key is reduced to its earliest row: an
+   aggregation keyed on ``(key, batch time)``, where the batch time is
+   ``current_timestamp()`` (constant within a micro-batch and restored on
+   replay).  A zero-delay watermark on the batch time finalises and evicts
+   these groups one batch later, so this state never holds more than one
+   batch.
+2. ``dropDuplicates(key)`` then passes each key's row only the first time the
+   key is seen; its state holds the keys alone (RocksDB on a cluster).
+
+Batches are emitted in arrival order, so the row that survives is the
+earliest of the earliest batch that has the key.  Everything runs in the
+JVM; no Python is called per row or per key.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-_STATE = T.StructType([T.StructField("first_time", T.TimestampType())])
 
-
-def _lossless_text(df: DataFrame, keep: set[str]) -> tuple[DataFrame, dict[str, T.DataType]]:
-    """Cast numeric and boolean columns to text so they cross pandas unchanged.
-
-    pandas turns a null in a float column into NaN and an integer column with
-    nulls into floats; the text form keeps NaN, nulls and large integers
-    apart, and casting back restores the exact values.
-    """
-    cast_back = {}
-    cols = []
-    for f in df.schema.fields:
-        if f.name not in keep and isinstance(f.dataType, (T.NumericType, T.BooleanType)):
-            cast_back[f.name] = f.dataType
-            cols.append(F.col(f"`{f.name}`").cast("string").alias(f.name))
-        else:
-            cols.append(F.col(f"`{f.name}`"))
-    return df.select(*cols), cast_back
+BATCH_TIME = "_batch_time"
 
 
 def first_arrivals(stream: DataFrame, key: str, time_col: str) -> DataFrame:
-    """Per ``key``, emit once the row with the least ``time_col`` of the first batch that has the key.
+    """Per ``key``, emit once the earliest ``time_col`` row of the first batch that has the key.
 
-    Rows of a key arriving in later batches are dropped.  Output mode is
-    append; the result can feed a file sink or ``foreachBatch``.
+    Output mode is append; each batch's rows are emitted by the following
+    micro-batch (with ``availableNow`` a final batch without data flushes
+    the last one).
     """
-    text, cast_back = _lossless_text(stream, {key, time_col})
-    schema = text.schema
-
-    def pick(group_key, frames: Iterator[pd.DataFrame], state):
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        best = None
-        for pdf in frames:
-            if len(pdf) == 0:
-                continue
-            cand = pdf.loc[[pdf[time_col].idxmin()]]
-            if best is None or cand[time_col].iloc[0] < best[time_col].iloc[0]:
-                best = cand
-        if best is not None:
-            state.update((best[time_col].iloc[0].to_pydatetime(),))
-            yield best
-
-    picked = text.groupBy(key).applyInPandasWithState(
-        pick, schema, _STATE, "append", GroupStateTimeout.NoTimeout
+    others = [c for c in stream.columns if c not in (key, time_col)]
+    per_batch = (
+        stream.withColumn(BATCH_TIME, F.current_timestamp())
+        .withWatermark(BATCH_TIME, "0 seconds")
+        .groupBy(key, BATCH_TIME)
+        .agg(F.min(F.struct(time_col, *others)).alias("_first"))
     )
-    return picked.select(
-        *[F.col(f"`{c}`").cast(cast_back[c]).alias(c) if c in cast_back else F.col(f"`{c}`") for c in stream.columns]
+    firsts = per_batch.dropDuplicates([key])
+    return firsts.select(key, *[F.col(f"_first.`{c}`").alias(c) for c in [time_col, *others]]).select(
+        *[F.col(f"`{c}`") for c in stream.columns]
     )

@@ -48,3 +48,12 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return folder

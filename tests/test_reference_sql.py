@@ -25,9 +25,19 @@ LIBRARY_QUERIES = sorted(n for n in CATALOG if _job(n) is not None)
 
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
 def test_matches_reference_sql(spark, mid_dir, name):
-    result = _job(name)(spark, mid_dir)
+    _compare(spark, mid_dir, name)
+
+
+@pytest.mark.parametrize("name", LIBRARY_QUERIES)
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The same comparison on a copy of the tables with nulls, repeated rows and repeated keys."""
+    _compare(spark, odd_dir, name)
+
+
+def _compare(spark, folder, name):
+    result = _job(name)(spark, folder)
     rows = result.collect()
-    names, expected = duckdb_rows(CATALOG[name], mid_dir)
+    names, expected = duckdb_rows(CATALOG[name], folder)
     assert result.columns == names
     problems = diff(rows, expected)
     assert not problems, problems
