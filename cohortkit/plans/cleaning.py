@@ -17,6 +17,7 @@ def clean_cases(
     finding: str = "finding",
     age: str = "age",
     sex: str = "sex",
+    copy_key: list[str] | None = None,
 ) -> DataFrame:
     """Clean raw case rows, lazily, in this order:
 
@@ -32,6 +33,15 @@ def clean_cases(
     The order matters: the mode is taken after the age filter and before
     deduplication, so repeated rows vote.  Columns not named here pass
     through unchanged.
+
+    ``copy_key`` names columns on which equal raw rows are known to be
+    copies (equal in every column).  Every cleaning step is a function of
+    the row and of table-wide constants, so equal raw rows stay equal, and
+    collapsing on the key then gives the same rows as collapsing on every
+    column.  It matters at scale: the aggregation keyed on a few columns
+    lets the optimizer drop every column a query does not use, while a
+    whole-row key must read and shuffle all of them (free-text notes
+    included).
     """
     df = C.drop_unnamed(raw)
     df = C.normalize_case(df, finding)
@@ -41,7 +51,7 @@ def clean_cases(
     df = C.impute_hashed(df, age, key, seed, P.IMPUTE_LO, P.IMPUTE_HI)
     df = C.impute_mode(df, sex)
     df = C.impute_constant(df, {finding: P.UNKNOWN_FINDING})
-    df = C.deduplicate(df)
+    df = C.deduplicate(df, copy_key)
     return df.withColumns({"age_group": P.age_group(age), "finding_grouped": P.finding_grouped(finding)})
 
 

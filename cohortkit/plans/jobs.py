@@ -37,9 +37,13 @@ RANK_COLUMNS = ["patientid", "finding_grouped", "age", "rank"]
 # ---------------------------------------------------------------------------
 # Shared inputs
 
+# Stored case rows equal in these columns are copies of each other.
+CASE_COPY_KEY = ["record_id", "received_at"]
+
+
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned case rows (lazy)."""
-    return clean_cases(tables.case_records(spark, data_dir))
+    return clean_cases(tables.case_records(spark, data_dir), copy_key=CASE_COPY_KEY)
 
 
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:

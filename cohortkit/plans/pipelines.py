@@ -19,6 +19,7 @@ from cohortkit.operators import clustering as K
 from cohortkit.operators import relational as R
 from cohortkit.operators import summaries as S
 from cohortkit.plans.cleaning import clean_cases, enrich_cases
+from cohortkit.plans.jobs import CASE_COPY_KEY
 from cohortkit.plans.tablejobs import publish_cleaned_table
 from cohortkit.sources import tables
 from cohortkit.sources.catalog import read_results
@@ -50,7 +51,7 @@ def _manifest(spark: SparkSession, run: str, counts: list[tuple[str, int]]) -> D
 def run_analysis(spark: SparkSession, data_dir: str) -> str:
     """Run every analysis stage over freshly cleaned rows; return the published run folder."""
     run = new_run_dir(spark, "analyze_cases")
-    _write(clean_cases(tables.case_records(spark, data_dir)), f"{run}/_cleaned")
+    _write(clean_cases(tables.case_records(spark, data_dir), copy_key=CASE_COPY_KEY), f"{run}/_cleaned")
     cleaned = spark.read.parquet(f"{run}/_cleaned")
 
     table = publish_cleaned_table(spark, cleaned, run, P.TABLE_NAME)
