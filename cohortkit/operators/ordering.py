@@ -12,6 +12,7 @@ numbers.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,20 +36,21 @@ def global_row_number(
 
     ``order`` must make the numbering deterministic up to rows that are
     interchangeable for the caller.  Null group keys form a group of their
-    own, as in SQL.  The sorted, position-tagged rows are checkpointed to the
-    shared checkpoint folder so that the positions stay fixed even if an
-    executor is lost and tasks rerun.
+    own, as in SQL.  The sorted, position-tagged rows are written once to the
+    shared checkpoint folder and read back, so that the positions stay fixed
+    even if an executor is lost and tasks rerun (and the sort runs once).
     """
     spark = df.sparkSession
-    shared_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    tagged = (
+    path = f"{shared_root(spark)}/cohortkit/_numbered/{uuid.uuid4().hex}"
+    (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    tagged = spark.read.parquet(path)
     firsts = tagged.groupBy("_pid", *by).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

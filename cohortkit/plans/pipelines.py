@@ -9,6 +9,7 @@ writes the report tables behind the charts, again ending with a manifest.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,19 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _write_all(outputs: dict[str, DataFrame], folder: str, parallel: int = 4) -> None:
+    """Write independent outputs as concurrent Spark jobs.
+
+    Each output is a separate job; submitting several at once keeps the
+    cluster busy when the individual jobs are small.  A failure in any of
+    them is raised here, before the run's manifest is written.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(_write, df, f"{folder}/{name}") for name, df in outputs.items()]
+        for f in futures:
+            f.result()
+
+
 def _manifest(spark: SparkSession, run: str, counts: list[tuple[str, int]]) -> DataFrame:
     frame = spark.createDataFrame(counts, "output string, row_count bigint")
     _write(frame.coalesce(1), f"{run}/{MANIFEST}")
@@ -56,14 +70,19 @@ def run_analysis(spark: SparkSession, data_dir: str) -> str:
 
     table = publish_cleaned_table(spark, cleaned, run, P.TABLE_NAME)
     ranked = R.rank_in_group(table, "finding_grouped", "age", ["record_id", "received_at"])
-    _write(ranked.select("patientid", "finding_grouped", "age", "rank"), f"{run}/query1_top_patients")
     joined = R.lookup_join(table.select("patientid", "finding_grouped", "view"), tables.view_lookup(spark, data_dir), "view")
-    _write(joined.select("patientid", "finding_grouped", "view", "view_desc"), f"{run}/query2_views_join")
-    _write(S.cohort_share(table, "finding_grouped", P.COVID), f"{run}/query3_covid_stats")
-    _write(R.filter_cohort(cleaned, "finding_grouped", P.COVID), f"{run}/covid_only")
-    _write(enrich_cases(cleaned), f"{run}/metadata_with_udf")
+    _write_all(
+        {
+            "query1_top_patients": ranked.select("patientid", "finding_grouped", "age", "rank"),
+            "query2_views_join": joined.select("patientid", "finding_grouped", "view", "view_desc"),
+            "query3_covid_stats": S.cohort_share(table, "finding_grouped", P.COVID),
+            "covid_only": R.filter_cohort(cleaned, "finding_grouped", P.COVID),
+            "metadata_with_udf": enrich_cases(cleaned),
+            "metadata": enrich_cases(cleaned),
+        },
+        run,
+    )
     enriched = spark.read.parquet(f"{run}/metadata_with_udf")
-    _write(enriched, f"{run}/metadata")
 
     fit_input = K.assemble_features(K.index_labels(enriched, "sex", "sex_index"), ["age", "sex_index"]).persist()
     try:
@@ -116,10 +135,8 @@ def build_reports(spark: SparkSession, run: str) -> str:
     """Write every report table of a published run under ``<run>/report``; return that folder."""
     results = _results(spark, run)
     out = f"{run}/report"
-    counts = []
-    for name, build in REPORTS.items():
-        _write(build(results), f"{out}/{name}")
-        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    _write_all({name: build(results) for name, build in REPORTS.items()}, out)
+    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in REPORTS]
     _manifest(spark, out, counts)
     return out
 
