@@ -53,7 +53,7 @@ def reject_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
     return df.filter(c.isNotNull() & ~F.isnan(c) & ((c < lo) | (c > hi)))
 
 
-def impute_hashed(df: DataFrame, col: str, key: str, seed: int, lo: int, hi: int) -> DataFrame:
+def impute_uniform(df: DataFrame, col: str, lo: int, hi: int, key: str, seed: int) -> DataFrame:
     """Fill nulls with a repeatable uniform integer in ``[lo, hi]`` derived from ``key``."""
     c = F.col(col)
     fill = hashed_uniform_int(key, seed, lo, hi).cast(df.schema[col].dataType)

@@ -84,6 +84,18 @@ def cluster_sizes(df: DataFrame, col: str = "prediction") -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("count")).orderBy(col)
 
 
+def crosstab(df: DataFrame, row: str, col: str, values: Sequence[str] | None = None) -> DataFrame:
+    """Row counts of ``row`` by ``col`` as a wide table (one column per ``col`` value), empty cells 0.
+
+    Rows with a null in either key are left out.  Pass ``values`` for a
+    fixed set of columns; otherwise Spark discovers them first.
+    """
+    kept = df.na.drop(subset=[row, col])
+    wide = kept.groupBy(row).pivot(col, list(values) if values is not None else None).count()
+    counts = [c for c in wide.columns if c != row]
+    return wide.na.fill(0, subset=counts)
+
+
 def crosstab_long(df: DataFrame, row: str, col: str, values: Sequence[str] | None = None) -> DataFrame:
     """Row counts of ``row`` by ``col`` in long form, missing pairs as 0.
 

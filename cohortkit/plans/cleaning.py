@@ -48,7 +48,7 @@ def clean_cases(
     df = C.replace_values(df, finding, P.FINDING_SYNONYMS)
     df = C.nan_to_null(df, [age])
     df = C.filter_range(df, age, P.AGE_MIN, P.AGE_MAX)
-    df = C.impute_hashed(df, age, key, seed, P.IMPUTE_LO, P.IMPUTE_HI)
+    df = C.impute_uniform(df, age, P.IMPUTE_LO, P.IMPUTE_HI, key, seed)
     df = C.impute_mode(df, sex)
     df = C.impute_constant(df, {finding: P.UNKNOWN_FINDING})
     df = C.deduplicate(df, copy_key)

@@ -442,3 +442,67 @@ def invalid_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = _classified_revisions(spark, data_dir).filter(F.col("reason").isNull())
     return V.revision_history(tables.case_records(spark, data_dir), valid)
+
+
+# ---------------------------------------------------------------------------
+# Clinical outcome and measurement checks
+
+OUTCOME_COLUMNS = {"survival": "survival", "intubated": "intubated", "went_icu": "icu"}
+
+
+def outcome_rates_by_finding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unified diagnosis: how many rows record each outcome (Y or N) and the share of Y."""
+    rows = enriched_rows(spark, data_dir)
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for col, label in OUTCOME_COLUMNS.items():
+        aggs += [
+            F.count_if(F.col(col).isin("Y", "N")).alias(f"{label}_known"),
+            F.count_if(F.col(col) == "Y").alias(f"{label}_yes"),
+        ]
+    grouped = rows.filter(F.col("finding_unified").isNotNull()).groupBy("finding_unified").agg(*aggs)
+    return grouped.select(
+        "finding_unified",
+        "n_rows",
+        *[
+            c
+            for label in OUTCOME_COLUMNS.values()
+            for c in (
+                F.col(f"{label}_known"),
+                F.col(f"{label}_yes"),
+                S.percent(f"{label}_yes", f"{label}_known").alias(f"{label}_yes_percent"),
+            )
+        ],
+    )
+
+
+def pcr_confirmation_by_finding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unified diagnosis: RT-PCR results (Y, N, Unclear, missing) and the confirmed share of Y or N."""
+    rows = enriched_rows(spark, data_dir).filter(F.col("finding_unified").isNotNull())
+    pcr = F.col("RT_PCR_positive")
+    grouped = rows.groupBy("finding_unified").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(pcr == "Y").alias("n_pcr_positive"),
+        F.count_if(pcr == "N").alias("n_pcr_negative"),
+        F.count_if(pcr == "Unclear").alias("n_pcr_unclear"),
+        F.count_if(pcr.isNull()).alias("n_pcr_missing"),
+    )
+    return grouped.withColumn(
+        "confirmed_percent", S.percent("n_pcr_positive", F.col("n_pcr_positive") + F.col("n_pcr_negative"))
+    )
+
+
+FAHRENHEIT_RANGE = (95.0, 106.0)
+
+
+def fahrenheit_temperature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored case rows whose body temperature looks entered in Fahrenheit, with the Celsius value.
+
+    Temperatures in [95, 106] are implausible in Celsius and typical in
+    Fahrenheit; the converted value is ``(t - 32) * 5 / 9`` rounded to 0.1.
+    """
+    lo, hi = FAHRENHEIT_RANGE
+    raw = tables.case_records(spark, data_dir)
+    t = F.col("temperature")
+    return raw.filter(t.between(lo, hi)).select(
+        "record_id", "received_at", "temperature", F.round((t - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0), 1).alias("temperature_celsius")
+    )
