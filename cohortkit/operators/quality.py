@@ -39,13 +39,27 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two independent hashes of every column (96 bits), standing in for the whole row.
+
+    Spark's hashes treat NaN as one value and nulls alike, as row equality
+    does here, so equal rows always get equal fingerprints; two different
+    rows of one key sharing both hashes is vanishingly unlikely.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
+
+
 def duplicate_key_report(df: DataFrame, key: str, time_col: str) -> DataFrame:
     """Keys that occur in more than one row, with their row and distinct-row counts.
 
-    Whole rows are counted first (partial aggregation collapses copies inside
-    each map task), then the much smaller per-row counts are grouped by key.
+    Rows are reduced to (key, time, fingerprint) before anything is
+    shuffled, so long text columns never leave the scan; copies collapse by
+    partial aggregation inside each map task.
     """
-    distinct_rows = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = df.select(key, time_col, *row_fingerprint(df)).groupBy(key, time_col, "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),

@@ -8,9 +8,10 @@ an aggregation or an equi-join on ``record_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators.ordering import global_row_number
 from cohortkit.operators.timelines import latest_per_key
 
 REVISED_FIELDS = ["finding", "sex", "age", "view", "temperature", "pO2_saturation"]
@@ -93,8 +94,9 @@ def revision_history(cases: DataFrame, valid: DataFrame) -> DataFrame:
 
     Version 0 is the record's latest-received row; then one version per
     valid revision in (``revised_at``, ``revision_id``) order.  Versions are
-    numbered with a window per record, which holds only that record's
-    revisions.
+    numbered by the skew-tolerant row numbering (one record may carry a
+    large share of all revisions), and each version's end is the next
+    version's start, found by an equi-join on (record, version + 1).
     """
     base = latest_per_key(
         cases.select("record_id", "received_at", "finding", "sex", "age", "view"), "record_id", "received_at"
@@ -118,10 +120,15 @@ def revision_history(cases: DataFrame, valid: DataFrame) -> DataFrame:
         F.lit(1).alias("_rank"),
     )
     versions = v0.unionByName(vn)
-    order = Window.partitionBy("record_id").orderBy("_rank", "valid_from", "revision_id")
-    numbered = versions.withColumns(
-        {"version": (F.row_number().over(order) - 1).cast("int"), "valid_to": F.lead("valid_from").over(order)}
+    numbered = global_row_number(
+        versions, ["record_id"], [F.col("_rank").asc(), F.col("valid_from").asc(), F.col("revision_id").asc()], out="_n"
     )
-    return numbered.select(
+    nxt = numbered.select(
+        F.col("record_id").alias("_next_id"), (F.col("_n") - 1).alias("_prev_n"), F.col("valid_from").alias("valid_to")
+    )
+    joined = numbered.join(
+        nxt, (numbered["record_id"] == nxt["_next_id"]) & (numbered["_n"] == nxt["_prev_n"]), "left"
+    ).withColumn("version", (F.col("_n") - 1).cast("int"))
+    return joined.select(
         "record_id", "version", "revision_id", "valid_from", "valid_to", "is_deleted", "finding", "sex", "age", "view"
     )

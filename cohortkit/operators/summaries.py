@@ -96,35 +96,21 @@ def crosstab(df: DataFrame, row: str, col: str, values: Sequence[str] | None = N
     return wide.na.fill(0, subset=counts)
 
 
-def crosstab_long(df: DataFrame, row: str, col: str, values: Sequence[str] | None = None) -> DataFrame:
+def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     """Row counts of ``row`` by ``col`` in long form, missing pairs as 0.
 
-    Rows with a null in either key are left out.  The counts are a pivot (one
-    conditional count per ``col`` value, computed in a single aggregation),
-    unpivoted back into ``(row, col, count)``; pass ``values`` for a fixed
-    set of ``col`` values, otherwise they are discovered first.
+    Rows with a null in either key are left out.  Every ``row`` value is
+    paired with every ``col`` value that occurs: the ``col`` values are one
+    sorted array (a scalar subquery over a distributed distinct), exploded
+    next to each distinct ``row`` value, and the pair counts are joined on.
+    Nothing is collected to the driver and no pivot column list is built.
     """
     kept = df.na.drop(subset=[row, col])
-    if values is None:
-        values = [r[0] for r in kept.select(col).distinct().orderBy(col).collect()]
-    if not values:
-        return kept.select(row, col).limit(0).withColumn("count", F.lit(0).cast("bigint"))
-    aliases = [f"_v{i}" for i in range(len(values))]
-    wide = kept.groupBy(row).agg(
-        *[F.count_if(F.col(col) == F.lit(v)).alias(a) for v, a in zip(values, aliases)]
-    )
-    stacked = wide.select(
-        row,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(v).alias(col), F.col(a).alias("count"))
-                    for v, a in zip(values, aliases)
-                ]
-            )
-        ),
-    )
-    return stacked
+    counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
+    all_cols = kept.select(col).distinct().agg(F.sort_array(F.collect_list(col))).scalar()
+    pairs = kept.select(row).distinct().select(row, F.explode(all_cols).alias(col))
+    out = pairs.join(counts, on=[row, col], how="left")
+    return out.select(row, col, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
 def population_pyramid(

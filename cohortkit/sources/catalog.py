@@ -22,14 +22,16 @@ def write_table(
     Files are partitioned into folders by ``partition_by`` (which move to the
     end of the schema), hashed into ``buckets`` files per folder by
     ``bucket_by`` and sorted by ``sort_by`` inside each file.  Rows are first
-    shuffled on the partition and bucket columns so that each task writes one
-    file per bucket it owns, instead of one file per bucket per task.
-    ``path`` makes the table external, stored at a location of the caller's
-    choosing.
+    rebalanced on the partition and bucket columns, so each task writes the
+    files of the buckets it owns instead of one file per bucket per task;
+    adaptive execution splits a bucket that holds a large share of the rows
+    over several tasks (each writing its own file of that bucket) and merges
+    small ones.  ``path`` makes the table external, stored at a location of
+    the caller's choosing.
     """
     cols = list(partition_by) + list(bucket_by)
     writer = (
-        df.repartition(*[F.col(c) for c in cols])
+        df.hint("rebalance", *cols)
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy(*partition_by)
