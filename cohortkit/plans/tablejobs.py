@@ -10,7 +10,7 @@ from cohortkit.operators import revisions as V
 from cohortkit.plans.jobs import cleaned_rows
 from cohortkit.sources import tables
 from cohortkit.sources.catalog import write_table
-from cohortkit.sources.versioned import VersionedTable
+from cohortkit.sources.keyed_table import HashPartitionedTable
 from cohortkit.workspace import new_run_dir
 
 
@@ -65,18 +65,19 @@ def sex_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_case_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge valid revisions into the current case table; set invalid ones aside.
+    """Merge valid revisions into the current case table in place; set invalid ones aside.
 
-    Version 0 of the ``current_cases`` table is each record's latest
-    delivery; version 1 is version 0 merged with the revisions.  Invalid
-    revisions go to a quarantine folder with their reason.
+    The ``current_cases`` table starts as each record's latest delivery and
+    is stored in hash buckets of ``record_id``; the merge rewrites only the
+    buckets that the revisions touch.  Invalid revisions go to a quarantine
+    folder with their reason.  Running the merge again changes nothing.
     """
     run = new_run_dir(spark, "apply_case_revisions")
     cases = tables.case_records(spark, data_dir)
-    store = VersionedTable(spark, f"{run}/current_cases", "current_cases")
-    base = store.write(0, V.current_cases(cases))
+    table = HashPartitionedTable(spark, "current_cases", f"{run}/current_cases", "record_id")
+    table.create(V.current_cases(cases))
     classified = V.classify_revisions(tables.case_revisions(spark, data_dir), cases.select("record_id"))
     classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{run}/invalid_revisions")
     valid = classified.filter(F.col("reason").isNull())
-    merged = store.write(1, V.merge_revisions(base, valid))
-    return V.live_rows(merged)
+    table.merge(valid, V.merge_revisions, "revisions")
+    return V.live_rows(table.read())
