@@ -11,8 +11,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, NaNs (doubles only) and distinct non-null values.
 
     One aggregation pass computes every figure; NaN counts as one distinct
-    value and text is compared exactly.  The one-row result is then turned
-    into one row per column.
+    value and text is compared exactly.  Distinct text values are counted
+    by a 96-bit fingerprint (two independent hashes) rather than the text
+    itself, so free-text columns with long values shuffle a few bytes per
+    distinct value; equal texts always share a fingerprint.  The one-row
+    result is then turned into one row per column.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
@@ -22,7 +25,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
             aggs.append(F.count_if(F.isnan(c)).alias(f"_nan{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"_nan{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_dist{i}"))
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            present = c.isNotNull()
+            distinct = F.count_distinct(F.when(present, F.xxhash64(c)), F.when(present, F.hash(c)))
+        else:
+            distinct = F.count_distinct(c)
+        aggs.append(distinct.alias(f"_dist{i}"))
     wide = df.agg(*aggs)
     rows = F.array(
         *[
