@@ -43,17 +43,41 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _write_all(outputs: dict[str, DataFrame], folder: str, parallel: int = 4) -> None:
-    """Write independent outputs as concurrent Spark jobs.
+def _run_all(tasks: list[Callable[[], object]], parallel: int = 4) -> list:
+    """Run independent Spark actions concurrently and return their results in order.
 
-    Each output is a separate job; submitting several at once keeps the
+    Each action is its own job; submitting several at once keeps the
     cluster busy when the individual jobs are small.  A failure in any of
     them is raised here, before the run's manifest is written.
     """
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(_write, df, f"{folder}/{name}") for name, df in outputs.items()]
-        for f in futures:
-            f.result()
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
+def _write_all(outputs: dict[str, DataFrame | Callable[[], DataFrame]], folder: str, parallel: int = 4) -> None:
+    """Write independent outputs as concurrent Spark jobs (a callable builds its frame in its thread)."""
+
+    def task(name, df):
+        return lambda: _write(df() if callable(df) else df, f"{folder}/{name}")
+
+    _run_all([task(name, df) for name, df in outputs.items()], parallel)
+
+
+def _counts(spark: SparkSession, folder: str, names: list[str]) -> list[tuple[str, int]]:
+    """Row counts of written Parquet outputs (footer metadata only), counted concurrently."""
+    tasks = [lambda n=n: (n, spark.read.parquet(f"{folder}/{n}").count()) for n in names]
+    return _run_all(tasks, parallel=8)
+
+
+def _write_clusters(enriched: DataFrame, path: str) -> None:
+    """Index sex, fit k-means (k=3, seed 1) on [age, sex_index], tag every row and write them."""
+    fit_input = K.assemble_features(K.index_labels(enriched, "sex", "sex_index"), ["age", "sex_index"]).persist()
+    try:
+        model = K.kmeans_fit(fit_input, "features", k=3, seed=1)
+        _write(K.features_to_array(K.kmeans_predict(fit_input, model)), path)
+    finally:
+        fit_input.unpersist()
 
 
 def _manifest(spark: SparkSession, run: str, counts: list[tuple[str, int]]) -> DataFrame:
@@ -69,30 +93,23 @@ def run_analysis(spark: SparkSession, data_dir: str) -> str:
     cleaned = spark.read.parquet(f"{run}/_cleaned")
 
     table = publish_cleaned_table(spark, cleaned, run, P.TABLE_NAME)
-    ranked = R.rank_in_group(table, "finding_grouped", "age", ["record_id", "received_at"])
     joined = R.lookup_join(table.select("patientid", "finding_grouped", "view"), tables.view_lookup(spark, data_dir), "view")
-    _write_all(
-        {
-            "query1_top_patients": ranked.select("patientid", "finding_grouped", "age", "rank"),
-            "query2_views_join": joined.select("patientid", "finding_grouped", "view", "view_desc"),
-            "query3_covid_stats": S.cohort_share(table, "finding_grouped", P.COVID),
-            "covid_only": R.filter_cohort(cleaned, "finding_grouped", P.COVID),
-            "metadata_with_udf": enrich_cases(cleaned),
-            "metadata": enrich_cases(cleaned),
-        },
-        run,
-    )
-    enriched = spark.read.parquet(f"{run}/metadata_with_udf")
-
-    fit_input = K.assemble_features(K.index_labels(enriched, "sex", "sex_index"), ["age", "sex_index"]).persist()
-    try:
-        model = K.kmeans_fit(fit_input, "features", k=3, seed=1)
-        _write(K.features_to_array(K.kmeans_predict(fit_input, model)), f"{run}/kmeans_clusters")
-    finally:
-        fit_input.unpersist()
-
-    counts = [(P.TABLE_NAME, table.count())]
-    counts += [(name, spark.read.parquet(f"{run}/{name}").count()) for name in ANALYSIS_OUTPUTS[1:]]
+    outputs = {
+        "query1_top_patients": lambda: R.rank_in_group(
+            table, "finding_grouped", "age", ["record_id", "received_at"]
+        ).select("patientid", "finding_grouped", "age", "rank"),
+        "query2_views_join": joined.select("patientid", "finding_grouped", "view", "view_desc"),
+        "query3_covid_stats": S.cohort_share(table, "finding_grouped", P.COVID),
+        "covid_only": R.filter_cohort(cleaned, "finding_grouped", P.COVID),
+        "metadata_with_udf": enrich_cases(cleaned),
+        "metadata": enrich_cases(cleaned),
+    }
+    tasks = [lambda: _write_clusters(enrich_cases(cleaned), f"{run}/kmeans_clusters")]
+    tasks += [
+        (lambda name=name, df=df: _write(df() if callable(df) else df, f"{run}/{name}")) for name, df in outputs.items()
+    ]
+    _run_all(tasks)
+    counts = [(P.TABLE_NAME, table.count())] + _counts(spark, run, ANALYSIS_OUTPUTS[1:])
     _manifest(spark, run, counts)
     return run
 
@@ -135,8 +152,8 @@ def build_reports(spark: SparkSession, run: str) -> str:
     """Write every report table of a published run under ``<run>/report``; return that folder."""
     results = _results(spark, run)
     out = f"{run}/report"
-    _write_all({name: build(results) for name, build in REPORTS.items()}, out)
-    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in REPORTS]
+    _write_all({name: (lambda b=build: b(results)) for name, build in REPORTS.items()}, out)
+    counts = _counts(spark, out, list(REPORTS))
     _manifest(spark, out, counts)
     return out
 

@@ -21,12 +21,13 @@ BUCKET = "_bucket"
 
 
 class HashPartitionedTable:
-    def __init__(self, spark: SparkSession, name: str, path: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, name: str, path: str, key: str, buckets: int | None = None):
+        """``buckets`` defaults to the session's shuffle partitions, which a cluster sizes to its data."""
         self.spark = spark
         self.name = name
         self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def bucket_of(self, key: Column | str) -> Column:
         key = F.col(key) if isinstance(key, str) else key
