@@ -14,7 +14,7 @@ def earliest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
 
     A ``min`` over a struct led by the time keeps the whole row; it
     aggregates partially in each map task, so a hot key costs no more than
-    any other.  Rows tied on the time are copies by contract, and the struct
+    any other.  Stored rows tied on key and time are copies of each other, and the struct
     comparison breaks any remaining tie on the other columns, so the result
     is deterministic.
     """
