@@ -85,6 +85,7 @@ def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_age_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose age is present, not NaN and outside [0, 120], set aside for review."""
     raw = tables.case_records(spark, data_dir)
     return C.reject_range(raw, "age", P.AGE_MIN, P.AGE_MAX).select("record_id", "received_at", "patientid", "age")
 
@@ -102,26 +103,31 @@ def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 # The three SQL analyses and the enrichment
 
 def top_patients_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number every cleaned row within its finding_grouped, oldest first (ties by record id, then arrival); published as Parquet."""
     ranked = R.rank_in_group(cleaned_rows(spark, data_dir), "finding_grouped", "age", ["record_id", "received_at"])
     return _publish(spark, ranked.select(*RANK_COLUMNS), "top_patients_rank")
 
 
 def views_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the projection description to every cleaned row by its exact view code; published as Parquet."""
     rows = cleaned_rows(spark, data_dir).select("patientid", "finding_grouped", "view")
     joined = R.lookup_join(rows, tables.view_lookup(spark, data_dir), "view")
     return _publish(spark, joined.select("patientid", "finding_grouped", "view", "view_desc"), "views_join")
 
 
 def covid_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: COVID-19 rows, all cleaned rows and the COVID-19 percent; published as Parquet."""
     share = S.cohort_share(cleaned_rows(spark, data_dir), "finding_grouped", P.COVID)
     return _publish(spark, share, "covid_stats")
 
 
 def covid_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows of the COVID-19 cohort with all their columns; published as Parquet."""
     return _publish(spark, R.filter_cohort(cleaned_rows(spark, data_dir), "finding_grouped", P.COVID), "covid_only")
 
 
 def metadata_with_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with finding_unified and age_category, published twice (metadata_with_udf and metadata)."""
     run = new_run_dir(spark, "metadata_with_udf")
     out = _publish_parquet(enriched_rows(spark, data_dir), run, "metadata_with_udf")
     out.write.mode("overwrite").parquet(f"{run}/metadata")
@@ -129,15 +135,18 @@ def metadata_with_udf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def covid_share_complement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The COVID-19 percent and its complement, as the two slices of a pie."""
     share = S.cohort_share(cleaned_rows(spark, data_dir), "finding_grouped", P.COVID)
     return S.share_complement(share)
 
 
 def covid_share_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """COVID-19 count, total and percent within each age_group."""
     return S.cohort_share_by(cleaned_rows(spark, data_dir), "age_group", "finding_grouped", P.COVID)
 
 
 def covid_share_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """COVID-19 count, total and percent per location."""
     return S.cohort_share_by(cleaned_rows(spark, data_dir), "location", "finding_grouped", P.COVID)
 
 
@@ -145,58 +154,71 @@ def covid_share_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 # Report tables
 
 def age_histogram_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width age bins over all enriched rows, empty bins as 0."""
     return S.histogram(enriched_rows(spark, data_dir), "age", 30)
 
 
 def age_histogram_covid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width age bins over the COVID-19 cohort, over its own age range."""
     cohort = R.filter_cohort(cleaned_rows(spark, data_dir), "finding_grouped", P.COVID)
     return S.histogram(cohort, "age", 30)
 
 
 def age_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of age per age_category (quartiles, whiskers, outliers)."""
     return S.box_stats(enriched_rows(spark, data_dir), "age", "age_category")
 
 
 def finding_unified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per unified diagnosis, largest first."""
     return S.value_counts(enriched_rows(spark, data_dir), "finding_unified")
 
 
 def finding_unified_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percent of rows per unified diagnosis."""
     return S.category_shares(enriched_rows(spark, data_dir), "finding_unified")
 
 
 def sex_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percent of rows per exact sex value."""
     return S.category_shares(enriched_rows(spark, data_dir), "sex")
 
 
 def view_finding_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (view code, finding_grouped) pair in long form, absent pairs as 0."""
     rows = cleaned_rows(spark, data_dir).select("patientid", "finding_grouped", "view")
     joined = R.lookup_join(rows, tables.view_lookup(spark, data_dir), "view")
     return S.crosstab_long(joined, "view", "finding_grouped")
 
 
 def population_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Women (negated) and men per age_category."""
     return S.population_pyramid(enriched_rows(spark, data_dir), "age_category", "sex", "F", "M")
 
 
 def top10_oldest_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten oldest cleaned rows of each finding_grouped, limited before the shuffle."""
     top = R.top_n_per_group(cleaned_rows(spark, data_dir), "finding_grouped", "age", ["record_id", "received_at"], n=10)
     return top.select(*RANK_COLUMNS)
 
 
 def finding_vital_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean age, temperature and oxygen saturation per unified diagnosis."""
     return S.group_means(enriched_rows(spark, data_dir), "finding_unified", ["age", "temperature", "pO2_saturation"])
 
 
 def distinct_unified_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct unified diagnoses, sorted, as offered in a selector."""
     return S.distinct_values(enriched_rows(spark, data_dir), "finding_unified")
 
 
 def drill_down_finding(spark: SparkSession, data_dir: str, diagnosis: str = P.COVID) -> DataFrame:
+    """The first five enriched rows of one unified diagnosis by record id."""
     return R.drill_down(enriched_rows(spark, data_dir), "finding_unified", diagnosis, ROW_ORDER, 5)
 
 
 def preview_stage(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first rows of the cleaned stage in record order."""
     return R.preview(cleaned_rows(spark, data_dir), ROW_ORDER, n)
 
 
@@ -208,10 +230,12 @@ def _indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sex_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sex labels numbered by frequency for use as a numeric feature, with their counts."""
     return K.label_index(enriched_rows(spark, data_dir), "sex", "sex_index")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The [age, sex_index] feature vector of every enriched row."""
     rows = _indexed(spark, data_dir).na.drop(subset=["age", "sex_index"])
     return rows.select("record_id", "received_at", K.features_array(["age", "sex_index"]).alias("features"))
 
@@ -232,6 +256,7 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit k-means (k=3) on [age, sex_index]; one row per centre with its size; published as Parquet."""
     data = _fit_input(spark, data_dir).select("features").persist()
     try:
         model = K.kmeans_fit(data, "features", k=3, seed=1)
@@ -241,11 +266,13 @@ def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_assign_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every enriched row to the nearest of three fixed centres."""
     rows = _indexed(spark, data_dir).select("record_id", "received_at", "age", "sex_index")
     return K.assign_to_centers(rows, ["age", "sex_index"], [(25.0, 0.0), (50.0, 0.0), (75.0, 0.0)])
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster cost of k-means for k from 2 to 8, to choose k."""
     data = _fit_input(spark, data_dir).select("features").persist()
     try:
         rows = K.cost_by_k(data, "features", range(2, 9), seed=1)
@@ -255,6 +282,7 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per k-means cluster, by cluster id."""
     return S.cluster_sizes(kmeans_clusters(spark, data_dir), "prediction")
 
 
@@ -262,6 +290,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 # User functions
 
 def classify_with_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's Python function (the diagnosis rule) applied to every finding, nulls included."""
     rows = cleaned_rows(spark, data_dir).select("record_id", "received_at", "finding")
     return R.apply_scalar(rows, "finding", P.finding_unified_py, T.StringType(), out="finding_unified")
 
@@ -299,14 +328,17 @@ def apply_grouped_function(spark: SparkSession, data_dir: str) -> DataFrame:
 # Further analyses
 
 def finding_age_sex_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts by unified diagnosis, age category and sex with subtotals and a grand total."""
     return S.rollup_counts(enriched_rows(spark, data_dir), ["finding_unified", "age_category", "sex"])
 
 
 def top_locations_per_finding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three locations with most rows for each unified diagnosis."""
     return S.top_k_counts_per_group(enriched_rows(spark, data_dir), "finding_unified", "location", k=3)
 
 
 def cohort_vital_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean vitals of the COVID-19 cohort against all other rows, per age category."""
     rows = enriched_rows(spark, data_dir).withColumn(
         "cohort", F.when(F.col("finding_unified") == P.COVID, F.lit(P.COVID)).otherwise(F.lit("OTHER"))
     )
@@ -319,32 +351,39 @@ def cohort_vital_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_finding_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per study month and unified diagnosis, with the month's share."""
     return TL.monthly_share(enriched_rows(spark, data_dir), "finding_unified").select(
         "month", "finding_unified", "n_rows", "share_percent"
     )
 
 
 def arrival_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study month of first deliveries: records, late ones (over 7 days) and the longest delay."""
     return TL.lateness_by_month(tables.case_records(spark, data_dir), 7.0)
 
 
 def patient_case_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient id: rows, COVID-19 rows, first and last study and oldest age."""
     return TL.patient_summary(cleaned_rows(spark, data_dir))
 
 
 def patient_study_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's studies in time order with days since the previous one."""
     return TL.study_sequence(cleaned_rows(spark, data_dir))
 
 
 def patient_first_covid_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's first COVID-19 study."""
     return TL.first_cohort_study(cleaned_rows(spark, data_dir))
 
 
 def approx_age_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate age quartiles per age_category (rank error well under 1%)."""
     return S.approx_quantiles(enriched_rows(spark, data_dir), "age", "age_category", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
 
 
 def approx_vital_medians_by_finding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate medians of temperature and oxygen saturation per unified diagnosis."""
     rows = enriched_rows(spark, data_dir)
     t = nan_as_null("temperature")
     o = nan_as_null("pO2_saturation")
@@ -357,11 +396,13 @@ def approx_vital_medians_by_finding(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_distinct_patients_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and approximate distinct patients per location."""
     rows = cleaned_rows(spark, data_dir).filter(F.col("location").isNotNull())
     return S.approx_distinct(rows, "patientid", "location", rsd=0.01, out="n_patients")
 
 
 def approx_distinct_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and approximate distinct patients per study month."""
     rows = cleaned_rows(spark, data_dir).filter(F.col("study_time").isNotNull())
     return S.approx_distinct(rows, "patientid", month_start("study_time").alias("month"), rsd=0.01, out="n_patients")
 
@@ -370,18 +411,22 @@ def approx_distinct_patients_per_month(spark: SparkSession, data_dir: str) -> Da
 # Data quality
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, NaNs and distinct values of every stored case column."""
     return Q.profile_columns(tables.case_records(spark, data_dir))
 
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids delivered more than once, with their row and distinct-row counts."""
     return Q.duplicate_key_report(tables.case_records(spark, data_dir), "record_id", "received_at")
 
 
 def finding_variant_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each raw finding text is normalised and classified, with row counts."""
     return finding_variants(tables.case_records(spark, data_dir))
 
 
 def unmatched_view_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw view codes with no description in the lookup, with row counts."""
     return Q.unmatched_codes(tables.case_records(spark, data_dir), tables.view_lookup(spark, data_dir), "view")
 
 
@@ -389,15 +434,18 @@ def unmatched_view_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Image files
 
 def missing_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows whose image file is absent, empty or hidden in the staging listing."""
     rows = cleaned_rows(spark, data_dir).select("record_id", "received_at", "filename")
     return I.missing_files(rows, tables.image_files(spark, data_dir))
 
 
 def orphan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable staged image files that no case row names."""
     return I.orphan_files(tables.image_files(spark, data_dir), tables.case_records(spark, data_dir))
 
 
 def case_image_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows linked to their usable image file, with its size and MD5."""
     rows = cleaned_rows(spark, data_dir).select("record_id", "received_at", "filename")
     return I.link_files(rows, tables.image_files(spark, data_dir)).select(
         "record_id", "received_at", "filename", "length", "content_md5"
@@ -405,6 +453,7 @@ def case_image_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_image_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of staged image files with identical bytes."""
     return I.duplicate_contents(tables.image_files(spark, data_dir))
 
 
@@ -421,6 +470,7 @@ def ingest_metadata_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered CSV file: records, good ones and quarantined ones."""
     exports = tables.metadata_exports(spark, data_dir)
     return CSV.export_file_summary(exports, CSV.parse_export_records(exports))
 
@@ -434,12 +484,14 @@ def _classified_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions that cannot be applied (bad op or unknown record), with the reason."""
     return _classified_revisions(spark, data_dir).filter(F.col("reason").isNotNull()).select(
         "revision_id", "record_id", "op", "reason"
     )
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each revised record with its validity interval."""
     valid = _classified_revisions(spark, data_dir).filter(F.col("reason").isNull())
     return V.revision_history(tables.case_records(spark, data_dir), valid)
 
