@@ -34,6 +34,10 @@ class VersionedTable:
         return self.spark.table(self.name)
 
     def _point_to(self, version: int) -> None:
+        """Repoint the catalog name in one metadata change (created on first use)."""
         location = self.path(version)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{location}'")
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{location}'")
