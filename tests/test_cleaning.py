@@ -141,3 +141,16 @@ def test_csv_dialect_keeps_text_and_nulls_tokens(spark, tmp_path):
     assert [tuple(r) for r in rows] == [
         (1, "two\nlines", 1.5), (2, 'say "hi"', None), (3, "  padded  ", None), (4, None, -2.0)
     ]
+
+
+def test_csv_write_then_read_round_trips_text(spark, tmp_path):
+    from cohortkit.sources.csv import write_csv
+
+    # Invented values: padding, embedded quotes, commas and newlines, and a null.
+    rows = [(1, "  padded  ", 1.25), (2, 'say "hi", twice', None), (3, "two\nlines", -0.5), (4, None, 3.0)]
+    schema = "id int, note string, value double"
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "out.csv")
+    write_csv(df.coalesce(1), path)
+    back = read_raw_csv(spark, path, T._parse_datatype_string(schema)).orderBy("id").collect()
+    assert [tuple(r) for r in back] == rows
