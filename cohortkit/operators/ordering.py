@@ -41,11 +41,13 @@ def global_row_number(
     even if an executor is lost and tasks rerun (and the sort runs once).
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
     path = f"{shared_root(spark)}/cohortkit/_numbered/{uuid.uuid4().hex}"
+    # Without a fixed count, adaptive execution sizes the range partitions
+    # by data volume (coalescing neighbours keeps the global order).
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
         .write.parquet(path)
