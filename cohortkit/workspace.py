@@ -24,17 +24,17 @@ def shared_root(spark: SparkSession) -> str:
     one is placed under the warehouse folder and registered, so that
     ``DataFrame.checkpoint`` works too.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_CONF, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = sc.getConf().get(CHECKPOINT_CONF, None) if sc is not None else None
     if not root:
-        try:
-            root = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            root = None
+        root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
