@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 from cohortkit.workspace import shared_root
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def global_row_number(
     df: DataFrame,
     by: list[str],
