@@ -154,3 +154,10 @@ def test_csv_write_then_read_round_trips_text(spark, tmp_path):
     write_csv(df.coalesce(1), path)
     back = read_raw_csv(spark, path, T._parse_datatype_string(schema)).orderBy("id").collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_cleaning_without_a_sex_column(spark):
+    df = spark.createDataFrame([(1, 30.0, "covid19"), (1, 30.0, "covid19"), (2, None, None)], "record_id long, age double, finding string")
+    out = sorted(tuple(r) for r in clean_cases(df).collect())
+    assert [r[0] for r in out] == [1, 2]
+    assert out[0][2:] == ("COVID-19", "adult", "COVID-19") and out[1][2] == "UNKNOWN"

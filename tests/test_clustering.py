@@ -50,3 +50,23 @@ def test_cost_by_k_decreases(blobs):
     costs = K.cost_by_k(blobs, "features", ks=[2, 3, 4])
     assert [c[0] for c in costs] == [2, 3, 4]
     assert costs[0][1] > costs[1][1] >= costs[2][1] - 1e-6
+
+
+def test_kmeans_laws_on_case_rows(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from cohortkit.plans import jobs
+
+    data = K.assemble_features(K.index_labels(jobs.enriched_rows(spark, small_dir), "sex"), ["age", "sex_index"])
+    model = K.kmeans_fit(data, "features", k=3, seed=1)
+    centers = [c for _, c in K.ordered_centers(model)]
+    tagged = K.kmeans_predict(data, model).select("age", "sex_index", "prediction").collect()
+    assert {r["prediction"] for r in tagged} <= {0, 1, 2}
+    assert [c[0] for c in centers] == sorted(c[0] for c in centers)
+    for r in tagged:
+        dists = [(r["age"] - c[0]) ** 2 + (r["sex_index"] - c[1]) ** 2 for c in centers]
+        assert dists[r["prediction"]] <= min(dists) + 1e-9
+    means = K.kmeans_predict(data, model).groupBy("prediction").agg(F.avg("age"), F.avg("sex_index")).collect()
+    for r in means:
+        c = centers[r[0]]
+        assert abs(r[1] - c[0]) <= 0.1 and abs(r[2] - c[1]) <= 0.1
