@@ -10,41 +10,42 @@ from pyspark.sql import types as T
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, NaNs (doubles only) and distinct non-null values.
 
-    One aggregation pass computes every figure; NaN counts as one distinct
-    value and text is compared exactly.  Distinct text values are counted
-    by a 96-bit fingerprint (two independent hashes) rather than the text
-    itself, so free-text columns with long values shuffle a few bytes per
-    distinct value; equal texts always share a fingerprint.  The one-row
-    result is then turned into one row per column.
+    Every row is unpivoted into one small entry per column (the column's
+    name, null and NaN flags and a 96-bit fingerprint of the value made of
+    two independent hashes), so one aggregation counts each column's
+    distinct values and a second sums them per column.  Long texts never
+    leave the scan.  Spark's hashes give NaN one value (and -0.0 the value
+    of 0.0), as grouping does, so equal values always share a fingerprint.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    entries = []
+    for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_null{i}"))
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            aggs.append(F.count_if(F.isnan(c)).alias(f"_nan{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"_nan{i}"))
-        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
-            present = c.isNotNull()
-            distinct = F.count_distinct(F.when(present, F.xxhash64(c)), F.when(present, F.hash(c)))
-        else:
-            distinct = F.count_distinct(c)
-        aggs.append(distinct.alias(f"_dist{i}"))
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
+        is_nan = F.isnan(c) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.lit(False)
+        entries.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
-                F.col("_rows").alias("n_rows"),
-                F.col(f"_null{i}").alias("n_null"),
-                F.col(f"_nan{i}").alias("n_nan"),
-                F.col(f"_dist{i}").alias("n_distinct"),
+                c.isNull().alias("_null"),
+                is_nan.alias("_nan"),
+                F.xxhash64(c).alias("_h1"),
+                F.hash(c).alias("_h2"),
             )
-            for i, f in enumerate(df.schema.fields)
-        ]
+        )
+    long = df.select(F.inline(F.array(*entries)))
+    per_value = long.groupBy("column_name", "_null", "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_nan").alias("_nans")
+    )
+    counts = per_value.groupBy("column_name").agg(
+        F.sum("_n").alias("n_rows"),
+        F.sum(F.when(F.col("_null"), F.col("_n")).otherwise(F.lit(0))).alias("n_null"),
+        F.sum("_nans").alias("n_nan"),
+        F.count_if(~F.col("_null")).alias("n_distinct"),
+    )
+    # Every column gets a row, also when the table is empty.
+    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+    out = names.join(counts, on="column_name", how="left")
+    return out.select(
+        "column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_nan", "n_distinct")]
     )
-    return wide.select(F.inline(rows))
 
 
 def row_fingerprint(df: DataFrame) -> list:

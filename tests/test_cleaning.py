@@ -161,3 +161,14 @@ def test_cleaning_without_a_sex_column(spark):
     out = sorted(tuple(r) for r in clean_cases(df).collect())
     assert [r[0] for r in out] == [1, 2]
     assert out[0][2:] == ("COVID-19", "adult", "COVID-19") and out[1][2] == "UNKNOWN"
+
+
+def test_profile_of_an_empty_table_has_a_row_per_column(spark):
+    from cohortkit.operators.quality import profile_columns
+
+    df = spark.createDataFrame([], "a long, b double, c string")
+    rows = sorted(tuple(r) for r in profile_columns(df).collect())
+    assert rows == [("a", 0, 0, 0, 0), ("b", 0, 0, 0, 0), ("c", 0, 0, 0, 0)]
+    df = spark.createDataFrame([(1, float("nan"), "x"), (1, float("nan"), None), (2, 1.0, "x")], "a long, b double, c string")
+    got = {r[0]: tuple(r)[1:] for r in profile_columns(df).collect()}
+    assert got == {"a": (3, 0, 0, 2), "b": (3, 0, 2, 2), "c": (3, 1, 0, 1)}
