@@ -3,7 +3,8 @@
 ``run_analysis`` cleans the case rows once, materialises them, and writes
 the eight analysis outputs into one run folder.  A run counts as published
 only when its manifest (one row per output with its row count) exists; the
-manifest is written last.  ``build_reports`` reads a published run and
+manifest is written last, and only then are the catalog tables named after
+the outputs repointed to the new run, replacing their predecessors.  ``build_reports`` reads a published run and
 writes the report tables behind the charts, again ending with a manifest.
 """
 
@@ -23,7 +24,7 @@ from cohortkit.plans.cleaning import clean_cases, enrich_cases
 from cohortkit.plans.jobs import CASE_COPY_KEY
 from cohortkit.plans.tablejobs import publish_cleaned_table
 from cohortkit.sources import tables
-from cohortkit.sources.catalog import read_results
+from cohortkit.sources.catalog import point_table, read_results
 from cohortkit.workspace import new_run_dir
 
 ANALYSIS_OUTPUTS = [
@@ -111,6 +112,8 @@ def run_analysis(spark: SparkSession, data_dir: str) -> str:
     _run_all(tasks)
     counts = [(P.TABLE_NAME, table.count())] + _counts(spark, run, ANALYSIS_OUTPUTS[1:])
     _manifest(spark, run, counts)
+    for name in ANALYSIS_OUTPUTS[1:]:
+        point_table(spark, name, f"{run}/{name}")
     return run
 
 

@@ -43,6 +43,19 @@ def write_table(
     writer.saveAsTable(name)
 
 
+def point_table(spark: SparkSession, name: str, location: str) -> None:
+    """Make catalog table ``name`` read the Parquet data at ``location``.
+
+    An existing table is repointed in one metadata change, so readers see
+    either the old data or the new, never a mix.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

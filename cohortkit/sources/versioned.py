@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.sources.catalog import point_table
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, name: str):
@@ -34,10 +36,4 @@ class VersionedTable:
         return self.spark.table(self.name)
 
     def _point_to(self, version: int) -> None:
-        """Repoint the catalog name in one metadata change (created on first use)."""
-        location = self.path(version)
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{location}'")
+        point_table(self.spark, self.name, self.path(version))
