@@ -53,7 +53,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    builder = SparkSession.builder.appName(f"cohortkit {args.job}").config("spark.sql.session.timeZone", "UTC")
+    builder = (
+        SparkSession.builder.appName(f"cohortkit {args.job}")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+    )
     if args.master:
         builder = builder.master(args.master)
     if args.checkpoint_dir:

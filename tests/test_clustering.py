@@ -23,6 +23,7 @@ def test_assign_to_centers_ties_go_to_lowest_id(spark):
 
 @pytest.fixture(scope="module")
 def blobs(spark):
+    # Invented rows: three well-separated age blobs, both sexes.
     rows = []
     rid = 0
     for center in (10.0, 50.0, 90.0):

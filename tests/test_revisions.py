@@ -15,6 +15,7 @@ def _ts(days):
     return T0 + dt.timedelta(days=days)
 
 
+# Invented case rows and revisions for the test.
 CASES = [
     (1, "P1", _ts(0), "A", "F", 30.0, "PA", 37.0, 90.0),
     (1, "P1", _ts(5), "A2", "F", 31.0, "PA", 37.0, 90.0),
