@@ -95,7 +95,10 @@ def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["record_id", "patientid", "sex", "age", "finding", "view", "temperature", "pO2_saturation"]
     stored = tables.case_records(spark, data_dir).select(*cols)
     parsed = CSV.parse_export_records(tables.metadata_exports(spark, data_dir))
-    delivered = CSV.good_export_rows(parsed).select(*cols)
+    # The union is read twice (for the sex mode and for the rows), so the
+    # parsed files are written once rather than parsed twice.
+    run = new_run_dir(spark, "clean_all_sources")
+    delivered = _publish_parquet(CSV.good_export_rows(parsed).select(*cols), run, "delivered")
     return clean_cases(stored.unionByName(delivered))
 
 
