@@ -49,3 +49,8 @@ def test_bucket_columns_group_without_shuffle(spark, small_dir):
 def test_image_bytes_are_hashed_before_the_join(spark, small_dir):
     plan = _final_plan(jobs.case_image_join(spark, small_dir))
     assert "md5(content" in plan
+
+
+def test_multi_pass_reports_share_the_cleaning_shuffle(spark, small_dir):
+    for job in (jobs.age_histogram_all, jobs.sex_shares, jobs.age_box_by_category):
+        assert "ReusedExchange" in _final_plan(job(spark, small_dir))
