@@ -26,7 +26,7 @@ LENGTH = 50
 PART = 24
 #: Bytes ranked at once in a task.
 SLICE = 2_000_000
-#: Repeated parts up to which tasks get the list of them (8 bytes each) and skip all
+#: Repeated parts up to which tasks get a list of them (4 bytes each) and skip all
 #: other text at once; beyond it, all strings go to the final ranking.
 LISTED_PARTS = 16_000_000
 
@@ -132,6 +132,16 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"part": part[new].view(np.int64)})
 
 
+def _short(part: np.ndarray) -> np.ndarray:
+    """Upper half of the ranks; a few unique parts pass for repeated ones, which costs time only."""
+    return (part >> np.uint64(32)).astype(np.uint32)
+
+
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"packed": [_short(batch["part"].to_numpy(dtype=np.int64).view(np.uint64)).tobytes()]})
+
+
 def _candidates(repeated):
     """Strings around repeated parts; what a slice shows to be repeated is settled at once."""
 
@@ -140,8 +150,8 @@ def _candidates(repeated):
         for s in _slices(batches):
             first, last, part, doc, shift = s.first, s.last, s.part, s.doc, s.shift
             if known is not None:
-                at = np.minimum(np.searchsorted(known, part), len(known) - 1)
-                keep = known[at] == part if len(known) else np.zeros(len(part), dtype=bool)
+                at = np.minimum(np.searchsorted(known, _short(part)), len(known) - 1)
+                keep = known[at] == _short(part) if len(known) else np.zeros(len(part), dtype=bool)
                 first, last, part, doc, shift = (x[keep] for x in (first, last, part, doc, shift))
             counts = last - first + 1
             windows = _ranges(first, counts)
@@ -187,8 +197,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     parts = store(parts, "parts")
     listed = None
     if parts.count() <= LISTED_PARTS:
-        values = np.sort(parts.toPandas()["part"].to_numpy(dtype=np.int64).view(np.uint64))
-        listed = docs.sparkSession.sparkContext.broadcast(values)
+        packed = b"".join(r["packed"] for r in parts.mapInPandas(_packed, "packed binary").toLocalIterator())
+        listed = docs.sparkSession.sparkContext.broadcast(np.sort(np.frombuffer(packed, dtype=np.uint32)))
     found = texts.mapInPandas(_candidates(listed), "doc_id long, start long, end long, part long, run binary")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return found.repartition(partitions, "part").mapInPandas(_settle, "doc_id long, start long, end long")
