@@ -204,17 +204,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return found.repartition(partitions, "part").mapInPandas(_settle, "doc_id long, start long, end long")
 
 
+def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One document's stretches joined where they overlap or touch."""
+    for batch in batches:
+        rows = []
+        for doc_id, starts, ends in zip(batch["doc_id"], batch["starts"], batch["ends"]):
+            order = np.argsort(starts, kind="stable")
+            starts, reached = starts[order], np.maximum.accumulate(ends[order])
+            new = np.flatnonzero(np.append(True, starts[1:] > reached[:-1]))
+            rows.append((doc_id, starts[new], reached[np.append(new[1:], len(starts)) - 1]))
+        yield pd.DataFrame(rows, columns=["doc_id", "starts", "ends"])
+
+
 def _cut(text: str | None, starts, ends) -> tuple[bytes, int, int, int]:
-    """What is left of a text's bytes, their number, the number removed, and of maximal removed runs."""
+    """What is left of a text's bytes, their number, the number removed, and of removed stretches."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    kept, at, removed, runs = [], 0, 0, 0
-    for start, end in sorted(zip(starts, ends)) if starts is not None else ():
-        if start > at or (runs == 0):
-            kept.append(data[at:start])
-            runs, removed, at = runs + 1, removed + end - start, end
-        elif end > at:
-            removed, at = removed + end - at, end
-    return b"".join([*kept, data[at:]]), len(data), removed, runs
+    if starts is None:
+        return data, len(data), 0, 0
+    kept = [data[a:b] for a, b in zip([0, *ends], [*starts, len(data)])]
+    return b"".join(kept), len(data), int(sum(ends) - sum(starts)), len(starts)
 
 
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
@@ -225,9 +233,9 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     shorten each other, and each loses what any of them shares with smaller
     ids.  Rows without a doc_id stay whole.  Other columns are ignored.
     """
-    spans = store(repeated_spans(docs), "spans")
-    spans = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    spans = broadcast_if_small(store(spans, "document_spans"))
+    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = spans.mapInPandas(_merged, "doc_id long, starts array<long>, ends array<long>")
+    spans = broadcast_if_small(store(spans, "spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
