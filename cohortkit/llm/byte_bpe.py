@@ -29,7 +29,7 @@ from cohortkit.llm.common import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces, words and token pairs that a worker remembers of each before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 NO_RANK = 1 << 31
 
 _space_run = re.compile(r" \s").search

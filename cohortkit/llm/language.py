@@ -30,7 +30,7 @@ SMOOTHING = 0.05
 #: Longer words are scored in parts of this many bytes, as their likelihood would round to zero.
 PART_BYTES = 60
 #: Words whose likelihoods a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 
 #: Words are runs of lower-case ASCII letters and of characters beyond ASCII.
 _LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
