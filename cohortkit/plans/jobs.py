@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions import presets as P
-from cohortkit.functions.rules import month_start, nan_as_null
+from cohortkit.functions.rules import last_path_element, month_start, nan_as_null
 from cohortkit.operators import cleaning as C
 from cohortkit.operators import clustering as K
 from cohortkit.operators import images as I
@@ -39,6 +39,8 @@ RANK_COLUMNS = ["patientid", "finding_grouped", "age", "rank"]
 
 # Stored case rows equal in these columns are copies of each other.
 CASE_COPY_KEY = ["record_id", "received_at"]
+# What ranking needs: its result's columns, and those that break ties.
+RANK_INPUT = ["patientid", "finding_grouped", "age", "record_id", "received_at"]
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,7 @@ def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_patients_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every cleaned row within its finding_grouped, oldest first (ties by record id, then arrival); published as Parquet."""
-    ranked = R.rank_in_group(cleaned_rows(spark, data_dir), "finding_grouped", "age", ["record_id", "received_at"])
+    ranked = R.rank_in_group(cleaned_rows(spark, data_dir).select(*RANK_INPUT), "finding_grouped", "age", ["record_id", "received_at"])
     return _publish(spark, ranked.select(*RANK_COLUMNS), "top_patients_rank")
 
 
@@ -561,3 +563,55 @@ def fahrenheit_temperature_rows(spark: SparkSession, data_dir: str) -> DataFrame
     return raw.filter(t.between(lo, hi)).select(
         "record_id", "received_at", "temperature", F.round((t - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0), 1).alias("temperature_celsius")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reviews of corrections, units and image files
+
+def revision_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions per source and op, with how many won, lost to a later revision or were set aside."""
+    records = tables.case_records(spark, data_dir).select("record_id")
+    classified = V.classify_revisions(tables.case_revisions(spark, data_dir), records)
+    valid = classified.filter(F.col("reason").isNull())
+    winners = valid.groupBy("record_id").agg(F.max(F.struct("revised_at", "revision_id"))["revision_id"].alias("revision_id"))
+    tagged = classified.join(winners.select("revision_id", F.lit(True).alias("_won")), "revision_id", "left")
+    aside, won = F.col("reason").isNotNull(), F.coalesce("_won", F.lit(False))
+    return tagged.groupBy("source", "op").agg(
+        F.count("*").alias("n_revisions"),
+        F.count_if(won).alias("n_won"),
+        F.count_if(~won & ~aside).alias("n_superseded"),
+        F.count_if(aside).alias("n_set_aside"),
+    )
+
+
+def temperature_normalized_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean vitals per unified diagnosis, with temperatures from 95 to 106 read as Fahrenheit."""
+    fahrenheit = F.col("temperature").between(95, 106)
+    rows = enriched_rows(spark, data_dir).withColumns(
+        {
+            "_converted": F.coalesce(fahrenheit, F.lit(False)),
+            "temperature": F.when(fahrenheit, (F.col("temperature") - 32) * 5 / 9).otherwise(F.col("temperature")),
+        }
+    )
+    mean = lambda c: F.avg(F.when(~F.isnan(c), F.col(c))).alias(f"mean_{c}")
+    return rows.groupBy("finding_unified").agg(
+        mean("age"), mean("temperature"), mean("pO2_saturation"), F.count_if("_converted").alias("n_converted")
+    )
+
+
+def image_format_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged image files whose first bytes are not the format that their name claims."""
+    named = lambda name: F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
+    files = tables.image_files(spark, data_dir).filter(F.col("length") > 0)
+    start = F.hex(F.substring("content", 1, 8))
+    formats = files.select(
+        last_path_element("path").alias("file_name"),
+        "length",
+        start.alias("_start"),
+    ).select(
+        "file_name",
+        "length",
+        F.when(named("file_name") == "png", "png").when(named("file_name").isin("jpg", "jpeg"), "jpeg").otherwise("unknown").alias("named_format"),
+        F.when(F.col("_start") == "89504E470D0A1A0A", "png").when(F.startswith("_start", F.lit("FFD8FF")), "jpeg").otherwise("unknown").alias("actual_format"),
+    )
+    return formats.filter((F.col("named_format") != F.col("actual_format")) | (F.col("actual_format") == "unknown"))

@@ -10,6 +10,7 @@ writes the report tables behind the charts, again ending with a manifest.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
@@ -21,10 +22,10 @@ from cohortkit.operators import clustering as K
 from cohortkit.operators import relational as R
 from cohortkit.operators import summaries as S
 from cohortkit.plans.cleaning import clean_cases, enrich_cases
-from cohortkit.plans.jobs import CASE_COPY_KEY
+from cohortkit.plans.jobs import CASE_COPY_KEY, RANK_INPUT
 from cohortkit.plans.tablejobs import publish_cleaned_table
 from cohortkit.sources import tables
-from cohortkit.sources.catalog import point_table, read_results
+from cohortkit.sources.catalog import point_table, read_results, replace_table
 from cohortkit.workspace import new_run_dir
 
 ANALYSIS_OUTPUTS = [
@@ -93,11 +94,12 @@ def run_analysis(spark: SparkSession, data_dir: str) -> str:
     _write(clean_cases(tables.case_records(spark, data_dir), copy_key=CASE_COPY_KEY), f"{run}/_cleaned")
     cleaned = spark.read.parquet(f"{run}/_cleaned")
 
-    table = publish_cleaned_table(spark, cleaned, run, P.TABLE_NAME)
+    unpublished = f"{P.TABLE_NAME}_{uuid.uuid4().hex[:12]}"
+    table = publish_cleaned_table(spark, cleaned, run, unpublished)
     joined = R.lookup_join(table.select("patientid", "finding_grouped", "view"), tables.view_lookup(spark, data_dir), "view")
     outputs = {
         "query1_top_patients": lambda: R.rank_in_group(
-            table, "finding_grouped", "age", ["record_id", "received_at"]
+            table.select(*RANK_INPUT), "finding_grouped", "age", ["record_id", "received_at"]
         ).select("patientid", "finding_grouped", "age", "rank"),
         "query2_views_join": joined.select("patientid", "finding_grouped", "view", "view_desc"),
         "query3_covid_stats": S.cohort_share(table, "finding_grouped", P.COVID),
@@ -112,6 +114,7 @@ def run_analysis(spark: SparkSession, data_dir: str) -> str:
     _run_all(tasks)
     counts = [(P.TABLE_NAME, table.count())] + _counts(spark, run, ANALYSIS_OUTPUTS[1:])
     _manifest(spark, run, counts)
+    replace_table(spark, P.TABLE_NAME, unpublished)
     for name in ANALYSIS_OUTPUTS[1:]:
         point_table(spark, name, f"{run}/{name}")
     return run

@@ -64,20 +64,30 @@ def sex_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.groupBy("sex", "view").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def merge_case_revisions(table: HashPartitionedTable, revisions: DataFrame, folder: str) -> None:
+    """Merge valid revisions into an existing case table; write invalid ones to ``folder`` with their reason.
+
+    The table knows every record, deleted ones too, so ids are checked against
+    the buckets that the revisions touch.  The classified revisions are written
+    once, as the merge reads them several times.
+    """
+    spark = revisions.sparkSession
+    classified = V.classify_revisions(revisions, table.rows_beside(revisions).select("record_id"))
+    classified.write.mode("overwrite").parquet(f"{folder}/classified")
+    classified = spark.read.parquet(f"{folder}/classified")
+    classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/invalid_revisions")
+    table.merge(classified.filter(F.col("reason").isNull()), V.merge_revisions, "revisions")
+
+
 def apply_case_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge valid revisions into the current case table in place; set invalid ones aside.
 
     The ``current_cases`` table starts as each record's latest delivery and
     is stored in hash buckets of ``record_id``; the merge rewrites only the
-    buckets that the revisions touch.  Invalid revisions go to a quarantine
-    folder with their reason.  Running the merge again changes nothing.
+    buckets that the revisions touch.  Running the merge again changes nothing.
     """
     run = new_run_dir(spark, "apply_case_revisions")
-    cases = tables.case_records(spark, data_dir)
     table = HashPartitionedTable(spark, "current_cases", f"{run}/current_cases", "record_id")
-    table.create(V.current_cases(cases))
-    classified = V.classify_revisions(tables.case_revisions(spark, data_dir), cases.select("record_id"))
-    classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{run}/invalid_revisions")
-    valid = classified.filter(F.col("reason").isNull())
-    table.merge(valid, V.merge_revisions, "revisions")
+    table.create(V.current_cases(tables.case_records(spark, data_dir)))
+    merge_case_revisions(table, tables.case_revisions(spark, data_dir), run)
     return V.live_rows(table.read())

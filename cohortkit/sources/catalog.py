@@ -56,8 +56,13 @@ def point_table(spark: SparkSession, name: str, location: str) -> None:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def replace_table(spark: SparkSession, name: str, new: str) -> None:
+    """Give the external table ``new`` the name ``name``, whose earlier table leaves the catalog.
+
+    Only names change: both tables' files stay where they are.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
 
 
 def read_results(spark: SparkSession, base: str, names: Sequence[str]) -> dict[str, DataFrame]:

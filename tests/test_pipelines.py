@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cohortkit.plans import jobs, pipelines
 
 
@@ -17,3 +19,17 @@ def test_analysis_outputs_are_published_as_tables(spark, small_dir):
     assert set(manifest) == set(pipelines.ANALYSIS_OUTPUTS)
     for name in pipelines.ANALYSIS_OUTPUTS:
         assert spark.table(name).count() == manifest[name]
+
+
+def test_failed_run_leaves_published_tables_alone(spark, small_dir, monkeypatch):
+    """One output fails: every table name still reads the previous run."""
+    pipelines.run_analysis(spark, small_dir)
+    before = {n: sorted(spark.table(n).inputFiles()) for n in pipelines.ANALYSIS_OUTPUTS}
+
+    def fail(*args):
+        raise RuntimeError("no clusters")
+
+    monkeypatch.setattr(pipelines, "_write_clusters", fail)
+    with pytest.raises(RuntimeError):
+        pipelines.run_analysis(spark, small_dir)
+    assert {n: sorted(spark.table(n).inputFiles()) for n in pipelines.ANALYSIS_OUTPUTS} == before

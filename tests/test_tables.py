@@ -43,6 +43,41 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert dict(map(tuple, table.read().collect())) == rows
 
 
+def test_reopened_table_keeps_its_buckets(spark, tmp_path):
+    rows = [(i, f"v{i}") for i in range(200)]
+    HashPartitionedTable(spark, "reopen_probe", str(tmp_path / "t"), "k", buckets=8).create(spark.createDataFrame(rows, "k long, v string"))
+    again = HashPartitionedTable(spark, "reopen_probe", str(tmp_path / "t"), "k", buckets=12)
+    assert again.buckets == 8
+    again.attach()
+    again.merge(spark.createDataFrame([(k, "new") for k in range(0, 200, 7)], "k long, v string"), _upsert, "later")
+    assert dict(map(tuple, again.read().collect())) == {k: "new" if k % 7 == 0 else v for k, v in rows}
+
+
+def test_stopped_merge_is_finished_from_its_staging_copy(spark, tmp_path):
+    """A merge stops after its first partitions are deleted, before new files are in place."""
+    rows = [(i, f"v{i}") for i in range(200)]
+    table = HashPartitionedTable(spark, "stop_probe", str(tmp_path / "t"), "k", buckets=4)
+    table.create(spark.createDataFrame(rows, "k long, v string"))
+    table._publish = lambda staging: None
+    changes = spark.createDataFrame([(k, "new") for k in range(20)], "k long, v string")
+    table.merge(changes, _upsert, "stopped")
+    for file in (tmp_path / "t" / "table" / f"{BUCKET}=1").iterdir():
+        file.unlink()
+    again = HashPartitionedTable(spark, "stop_probe", str(tmp_path / "t"), "k")
+    again.attach()
+    expected = {k: "new" if k < 20 else v for k, v in rows}
+    assert dict(map(tuple, again.read().collect())) == expected
+    again.merge(changes, _upsert, "stopped")
+    assert dict(map(tuple, again.read().collect())) == expected
+
+
+def test_half_created_table_does_not_exist(spark, tmp_path):
+    table = HashPartitionedTable(spark, "half_probe", str(tmp_path / "t"), "k", buckets=4)
+    table._note("", "creating")
+    spark.range(3).selectExpr("id AS k").write.parquet(str(tmp_path / "t" / "table"))
+    assert not table.exists()
+
+
 def test_versioned_table_repoints_to_each_new_version(spark, tmp_path):
     store = VersionedTable(spark, str(tmp_path / "v"), "versions_probe")
     store.write(0, spark.createDataFrame([(1,)], "x int"))
