@@ -18,7 +18,7 @@ from functools import cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from cohortkit.llm.common import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces, words and token pairs that a worker remembers of each before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 NO_RANK = 1 << 31
 
 _space_run = re.compile(r" \s").search
@@ -188,11 +188,11 @@ def codec(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
 def encode_column(text: Column | str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column, packed as binary; null counts as empty text."""
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(rank_file, pattern)
-        for texts in batches:
-            yield pd.Series([bpe.encode(t or "") for t in texts], dtype=object)
+        for texts in batches:  # one text at a time becomes a Python object
+            yield pa.array((bpe.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
 
     return encoded(text)
 
@@ -200,11 +200,11 @@ def encode_column(text: Column | str, rank_file: bytes, pattern: str = SPLIT_PAT
 def decode_column(ids: Column | str, rank_file: bytes) -> Column:
     """Bytes of the text that packed token ids stand for; null gives empty bytes."""
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(rank_file)
         for packed in batches:
-            yield pd.Series([bpe.decode(x or b"") for x in packed], dtype=object)
+            yield pa.array((bpe.decode(x.as_py() or b"") for x in packed), pa.binary(), size=len(packed))
 
     return decoded(ids)
 
