@@ -70,6 +70,16 @@ def preview(df: DataFrame, order: Sequence[str | Column], n: int = 5) -> DataFra
     return df.orderBy(*order).limit(n)
 
 
+def with_first_keys(df: DataFrame, key: Sequence[str], n: int) -> DataFrame:
+    """All rows whose ``key`` is among the ``n`` smallest distinct ones (nulls first).
+
+    Only the key columns are shuffled to find these; the ``n`` keys then travel to the rows.
+    """
+    first = df.select(*key).distinct().orderBy(*key).limit(n).toDF(*[f"_first_{c}" for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"_first_{c}")) for c in key]
+    return df.join(F.broadcast(first), same, "left_semi")
+
+
 def drill_down(
     df: DataFrame, col: str, value: object, order: Sequence[str | Column], n: int = 5
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ def clean_cases(
     age: str = "age",
     sex: str = "sex",
     copy_key: list[str] | None = None,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Clean raw case rows, lazily, in this order:
 
@@ -42,6 +45,9 @@ def clean_cases(
     lets the optimizer drop every column a query does not use, while a
     whole-row key must read and shuffle all of them (free-text notes
     included).
+
+    ``narrow`` picks the rows that are wanted, after step 6, so that only
+    those are shuffled for step 7.  It must keep or drop copies together.
     """
     df = C.drop_unnamed(raw)
     df = C.normalize_case(df, finding)
@@ -51,7 +57,7 @@ def clean_cases(
     df = C.impute_uniform(df, age, P.IMPUTE_LO, P.IMPUTE_HI, key, seed)
     df = C.impute_mode(df, sex)
     df = C.impute_constant(df, {finding: P.UNKNOWN_FINDING})
-    df = C.deduplicate(df, copy_key)
+    df = C.deduplicate(narrow(df) if narrow else df, copy_key)
     return df.withColumns({"age_group": P.age_group(age), "finding_grouped": P.finding_grouped(finding)})
 
 

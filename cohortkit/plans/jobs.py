@@ -10,6 +10,8 @@ result does not recompute the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +45,16 @@ CASE_COPY_KEY = ["record_id", "received_at"]
 RANK_INPUT = ["patientid", "finding_grouped", "age", "record_id", "received_at"]
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned case rows (lazy)."""
-    return clean_cases(tables.case_records(spark, data_dir), copy_key=CASE_COPY_KEY)
+def cleaned_rows(
+    spark: SparkSession, data_dir: str, narrow: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Cleaned case rows (lazy); ``narrow`` picks the wanted ones before copies are collapsed."""
+    return clean_cases(tables.case_records(spark, data_dir), copy_key=CASE_COPY_KEY, narrow=narrow)
+
+
+def covid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned case rows of the COVID-19 cohort (lazy)."""
+    return cleaned_rows(spark, data_dir, lambda rows: rows.where(P.finding_grouped("finding") == P.COVID))
 
 
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +137,7 @@ def covid_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covid_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of the COVID-19 cohort with all their columns; published as Parquet."""
-    return _publish(spark, R.filter_cohort(cleaned_rows(spark, data_dir), "finding_grouped", P.COVID), "covid_only")
+    return _publish(spark, covid_rows(spark, data_dir), "covid_only")
 
 
 def metadata_with_udf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +174,7 @@ def age_histogram_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_histogram_covid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty equal-width age bins over the COVID-19 cohort, over its own age range."""
-    cohort = R.filter_cohort(cleaned_rows(spark, data_dir), "finding_grouped", P.COVID)
+    cohort = covid_rows(spark, data_dir)
     return S.histogram(cohort, "age", 30)
 
 
@@ -219,12 +228,16 @@ def distinct_unified_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drill_down_finding(spark: SparkSession, data_dir: str, diagnosis: str = P.COVID) -> DataFrame:
     """The first five enriched rows of one unified diagnosis by record id."""
-    return R.drill_down(enriched_rows(spark, data_dir), "finding_unified", diagnosis, ROW_ORDER, 5)
+
+    def first_of_diagnosis(rows: DataFrame) -> DataFrame:
+        return R.with_first_keys(rows.where(P.finding_unified("finding") == diagnosis), CASE_COPY_KEY, 5)
+
+    return R.preview(enrich_cases(cleaned_rows(spark, data_dir, first_of_diagnosis)), ROW_ORDER, 5)
 
 
 def preview_stage(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of the cleaned stage in record order."""
-    return R.preview(cleaned_rows(spark, data_dir), ROW_ORDER, n)
+    return R.preview(cleaned_rows(spark, data_dir, lambda rows: R.with_first_keys(rows, CASE_COPY_KEY, n)), ROW_ORDER, n)
 
 
 # ---------------------------------------------------------------------------

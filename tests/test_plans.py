@@ -54,3 +54,20 @@ def test_image_bytes_are_hashed_before_the_join(spark, small_dir):
 def test_multi_pass_reports_share_the_cleaning_shuffle(spark, small_dir):
     for job in (jobs.age_histogram_all, jobs.sex_shares, jobs.age_box_by_category):
         assert "ReusedExchange" in _final_plan(job(spark, small_dir))
+
+
+def test_cohort_filter_comes_before_collapsing_copies(spark, small_dir):
+    plan = jobs.covid_rows(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate") :].splitlines()
+    assert any("Filter" in line and "COVID-19" in line for line in below)
+
+
+def test_previews_fetch_rows_by_key_before_collapsing_copies(spark, small_dir):
+    for job in (jobs.preview_stage, jobs.drill_down_finding):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+
+
+def test_rows_of_the_first_keys_keep_copies_and_nulls(spark):
+    rows = spark.createDataFrame([(2, "a"), (None, "b"), (1, "c"), (1, "c"), (3, "d")], "k int, v string")
+    assert sorted(r.v for r in R.with_first_keys(rows, ["k"], 2).collect()) == ["b", "c", "c"]
