@@ -8,9 +8,9 @@ The probabilities are learned by expectation maximisation over word counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
-from math import log
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -31,6 +31,8 @@ SMOOTHING = 0.05
 PART_BYTES = 60
 #: Words whose likelihoods a worker remembers before it starts afresh.
 REMEMBERED = 250_000
+#: New words that are scored together.
+SCORED_AT_ONCE = 10_000
 
 #: Words are runs of lower-case ASCII letters and of characters beyond ASCII.
 _LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -46,18 +48,27 @@ def _word_column(text: Column) -> Column:
 
 
 class PieceMatcher:
+    """Finds the pieces that can stand in a word: word bytes, after a space or none."""
+
     def __init__(self, pieces: list[bytes]):
-        self.automaton = ahocorasick.Automaton()
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.sizes = np.array([len(piece) for piece in pieces])
         for k, piece in enumerate(pieces):
-            self.automaton.add_word(piece.decode("latin-1"), (k, len(piece)))
+            if b" " not in piece[1:].translate(_LETTERS) and (piece[:1] == b" " or piece[:1].translate(_LETTERS) != b" "):
+                self.automaton.add_word(piece.decode("latin-1"), k)
         self.automaton.make_automaton()
 
-    def matches(self, word: bytes) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
-        """(length, [(start, end, piece)]) per part of a word, by end; words begin with a space."""
-        spaced = b" " + word
-        for i in range(0, len(spaced), PART_BYTES):
-            part = spaced[i : i + PART_BYTES].decode("latin-1")
-            yield len(part), [(end + 1 - size, end + 1, k) for end, (k, size) in self.automaton.iter(part)]
+    def matches(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, end, piece) of every match in the parts joined by line ends, which no piece holds."""
+        joined = b"\n".join(parts).decode("latin-1")
+        last, piece = np.fromiter(chain.from_iterable(self.automaton.iter(joined)), np.int64).reshape(-1, 2).T
+        return last + 1 - self.sizes[piece], last + 1, piece
+
+
+def parts_of(word: bytes) -> list[bytes]:
+    """A word after its space, in parts short enough to score."""
+    spaced = b" " + word
+    return [spaced[i : i + PART_BYTES] for i in range(0, len(spaced), PART_BYTES)]
 
 
 @cache
@@ -65,30 +76,60 @@ def _matcher(rank_file: bytes) -> PieceMatcher:
     return PieceMatcher(vocabulary_pieces(rank_file))
 
 
-def expected_counts(matcher: PieceMatcher, word: bytes, probabilities: list[float]) -> dict[int, float]:
-    """How often each piece occurs in ``word``, averaged over its segmentations."""
-    counts: dict[int, float] = {}
-    for size, found in matcher.matches(word):
-        ahead, behind = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-        for start, end, k in found:
-            ahead[end] += ahead[start] * probabilities[k]
-        for start, end, k in sorted(found, reverse=True):
-            behind[start] += behind[end] * probabilities[k]
-        for start, end, k in found:
-            counts[k] = counts.get(k, 0.0) + ahead[start] * probabilities[k] * behind[end] / ahead[size]
-    return counts
-
-
-def word_log_likelihoods(matcher: PieceMatcher, word: bytes, tables: list[list[float]]) -> list[float]:
-    """Log of the summed probability of all segmentations, per language."""
-    totals = [0.0] * len(tables)
-    for size, found in matcher.matches(word):
-        for n, probabilities in enumerate(tables):
-            ahead = [1.0] + [0.0] * size
-            for start, end, k in found:
-                ahead[end] += ahead[start] * probabilities[k]
-            totals[n] += log(ahead[size])
-    return totals
+class Segmentations:
+    """All ways to cut some words into pieces, worked through for all words at once."""
+
+    def __init__(self, matcher: PieceMatcher, words: list[bytes]):
+        parts = [parts_of(word) for word in words]
+        flat = [part for some in parts for part in some]
+        sizes = np.fromiter(map(len, flat), np.int64, len(flat))
+        n_parts = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.size = int((sizes + 1).sum())
+        self.begins = np.cumsum(sizes + 1) - sizes - 1
+        self.finals = self.begins + sizes
+        self.first_parts = np.cumsum(n_parts) - n_parts
+        self.start, self.end, self.piece = matcher.matches(flat)
+        self.part = np.searchsorted(self.begins, self.start, side="right") - 1
+        self.word = np.repeat(np.arange(len(words)), n_parts)[self.part]
+
+    def ahead(self, weights: np.ndarray) -> np.ndarray:
+        """Per position, the summed probability of the segmentations from its part's begin up to it."""
+        return self._sums(self.begins, self.start, self.end, self.end - self.begins[self.part], weights)
+
+    def behind(self, weights: np.ndarray) -> np.ndarray:
+        """The same from each position to its part's end."""
+        return self._sums(self.finals, self.end, self.start, self.finals[self.part] - self.start, weights)
+
+    def _sums(self, seeds, source, target, step, weights) -> np.ndarray:
+        """Add ``weights`` times the source's sum to each match's target, nearest targets first."""
+        order = np.lexsort((target, step))
+        source, target, weights = source[order], target[order], weights[order]
+        sums = np.zeros((self.size, weights.shape[1]))
+        sums[seeds] = 1.0
+        limits = np.searchsorted(step[order], np.arange(1, PART_BYTES + 2))
+        for low, high in zip(limits[:-1], limits[1:]):
+            if low < high:
+                firsts = np.flatnonzero(np.diff(target[low:high], prepend=-1))
+                sums[target[low:high][firsts]] = np.add.reduceat(sums[source[low:high]] * weights[low:high], firsts)
+        return sums
+
+
+def expected_counts(matcher: PieceMatcher, words: list[bytes], times: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """How often each piece occurs in ``words``, averaged over segmentations; word i counts ``times[i]`` times."""
+    cuts = Segmentations(matcher, words)
+    weights = probabilities[cuts.piece, None]
+    ahead, behind = cuts.ahead(weights)[:, 0], cuts.behind(weights)[:, 0]
+    shares = ahead[cuts.start] * weights[:, 0] * behind[cuts.end] / ahead[cuts.finals[cuts.part]]
+    return np.bincount(cuts.piece, shares * times[cuts.word], minlength=len(probabilities))
+
+
+def word_log_likelihoods(matcher: PieceMatcher, words: list[bytes], tables: np.ndarray) -> np.ndarray:
+    """Log of the summed probability of all segmentations: a row per word, a column per language.
+
+    ``tables`` has a row per piece.
+    """
+    cuts = Segmentations(matcher, words)
+    return np.add.reduceat(np.log(cuts.ahead(tables[cuts.piece])[cuts.finals]), cuts.first_parts)
 
 
 def learn_piece_probabilities(labelled: DataFrame, rank_file: bytes) -> tuple[list[str], np.ndarray]:
@@ -120,13 +161,14 @@ def learn_piece_probabilities(labelled: DataFrame, rank_file: bytes) -> tuple[li
 
 def _expectations(rank_file: bytes, languages: list[str], tables: np.ndarray):
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher, number = _matcher(rank_file), {lang: k for k, lang in enumerate(languages)}
-        lists, total = tables.tolist(), np.zeros(tables.shape)
+        matcher, total = _matcher(rank_file), np.zeros(tables.shape)
         for batch in batches:
-            for lang, word, count in zip(batch["lang"], batch["word"], batch["count"]):
-                k = number[lang]
-                for piece, share in expected_counts(matcher, word.encode("utf-8"), lists[k]).items():
-                    total[k, piece] += share * count
+            for k, lang in enumerate(languages):
+                rows = batch[batch["lang"] == lang]
+                for i in range(0, len(rows), SCORED_AT_ONCE):
+                    some = rows.iloc[i : i + SCORED_AT_ONCE]
+                    words = [word.encode("utf-8") for word in some["word"]]
+                    total[k] += expected_counts(matcher, words, some["count"].to_numpy(), tables[k])
         lang, piece = np.nonzero(total)
         yield pd.DataFrame({"lang": lang, "piece": piece, "n": total[lang, piece]})
 
@@ -135,23 +177,40 @@ def _expectations(rank_file: bytes, languages: list[str], tables: np.ndarray):
 
 class LanguageScorer:
     def __init__(self, rank_file: bytes, tables: np.ndarray):
-        self.matcher, self.tables = _matcher(rank_file), tables.tolist()
+        self.matcher, self.tables = _matcher(rank_file), np.ascontiguousarray(tables.T)
         self.rows: dict[bytes, int] = {}
         self.scores = np.zeros((1024, len(tables)))
 
-    def score(self, text: str) -> np.ndarray | None:
-        """Log-likelihood per language; None if the text has no letters."""
-        words = words_in(text)
-        if not words or not any(map(str.isalpha, text)):
-            return None
+    def score(self, texts: Iterable[str | None]) -> Iterator[np.ndarray | None]:
+        """Log-likelihood per language of each text; None for a text without letters."""
+        waiting: list[np.ndarray | None] = []
+        fresh: list[bytes] = []
+        for text in texts:
+            words = words_in(text) if text else []
+            if words and any(map(str.isalpha, text)):
+                for word in set(words).difference(self.rows):
+                    self.rows[word] = len(self.rows)
+                    fresh.append(word)
+                waiting.append(np.fromiter(map(self.rows.__getitem__, words), dtype=np.int32, count=len(words)))
+            else:
+                waiting.append(None)
+            if len(fresh) >= SCORED_AT_ONCE:
+                yield from self._sums(waiting, fresh)
+                waiting, fresh = [], []
+        yield from self._sums(waiting, fresh)
+
+    def _sums(self, waiting: list[np.ndarray | None], fresh: list[bytes]) -> list[np.ndarray | None]:
+        """Score the fresh words, which have the last rows, and add up each waiting text's words."""
+        known = len(self.rows) - len(fresh)
+        if len(self.rows) > len(self.scores):
+            self.scores = np.concatenate((self.scores, np.zeros((len(self.rows), self.scores.shape[1]))))
+        for i in range(0, len(fresh), SCORED_AT_ONCE):
+            some = fresh[i : i + SCORED_AT_ONCE]
+            self.scores[known + i : known + i + len(some)] = word_log_likelihoods(self.matcher, some, self.tables)
+        sums = [None if rows is None else self.scores[rows].sum(axis=0) for rows in waiting]
         if len(self.rows) > REMEMBERED:
             self.rows.clear()
-        for word in set(words).difference(self.rows):
-            k = self.rows[word] = len(self.rows)
-            if k >= len(self.scores):
-                self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
-            self.scores[k] = word_log_likelihoods(self.matcher, word, self.tables)
-        return self.scores[np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))].sum(axis=0)
+        return sums
 
 
 def identify_languages(docs: DataFrame, languages: list[str], tables: np.ndarray, rank_file: bytes) -> DataFrame:
@@ -168,8 +227,7 @@ def identify_languages(docs: DataFrame, languages: list[str], tables: np.ndarray
         scorer = LanguageScorer(rank_file, shared.value)
         for texts in batches:
             out = []
-            for text in texts:
-                found = scorer.score(text) if text and languages else None
+            for found in scorer.score(texts) if languages else [None] * len(texts):
                 if found is None:
                     out.append((UNKNOWN, 0.0))
                 else:

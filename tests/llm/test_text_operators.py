@@ -214,8 +214,12 @@ def test_forward_pass_sums_all_segmentations():
     matcher = language.PieceMatcher([b" ", b"a", b"b", b" a", b"ab", b" ab"])
     p = [0.1, 0.2, 0.1, 0.3, 0.2, 0.1]
     total = p[0] * p[1] * p[2] + p[3] * p[2] + p[0] * p[4] + p[5]
-    assert language.word_log_likelihoods(matcher, b"ab", [p])[0] == pytest.approx(np.log(total))
-    assert language.expected_counts(matcher, b"ab", p)[5] == pytest.approx(p[5] / total)
+    got = language.word_log_likelihoods(matcher, [b"ab", b"b" * 100, b"ab"], np.array([p, p]).T)
+    # A long word is scored in parts: here a space and 59 letters, then 41 letters.
+    assert got == pytest.approx(np.log([[total] * 2, [p[0] * p[2] ** 100] * 2, [total] * 2]))
+    counts = language.expected_counts(matcher, [b"ab", b"b"], np.array([3, 2]), np.array(p))
+    assert counts[5] == pytest.approx(3 * p[5] / total)
+    assert counts[0] == pytest.approx(3 * (p[0] * p[1] * p[2] + p[0] * p[4]) / total + 2)
 
 
 PAGE = """<html><head><title>T</title><script>if (a < b) "</div>"</script></head><body><header>Site</header>
