@@ -84,31 +84,16 @@ def cluster_sizes(df: DataFrame, col: str = "prediction") -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("count")).orderBy(col)
 
 
-def crosstab(df: DataFrame, row: str, col: str, values: Sequence[str] | None = None) -> DataFrame:
-    """Row counts of ``row`` by ``col`` as a wide table (one column per ``col`` value), empty cells 0.
-
-    Rows with a null in either key are left out.  Pass ``values`` for a
-    fixed set of columns; otherwise Spark discovers them first.
-    """
-    kept = df.na.drop(subset=[row, col])
-    wide = kept.groupBy(row).pivot(col, list(values) if values is not None else None).count()
-    counts = [c for c in wide.columns if c != row]
-    return wide.na.fill(0, subset=counts)
-
-
 def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     """Row counts of ``row`` by ``col`` in long form, missing pairs as 0.
 
-    Rows with a null in either key are left out.  Every ``row`` value is
-    paired with every ``col`` value that occurs: the ``col`` values are one
-    sorted array (a scalar subquery over a distributed distinct), exploded
-    next to each distinct ``row`` value, and the pair counts are joined on.
-    Nothing is collected to the driver and no pivot column list is built.
+    Rows with a null in either key are left out.  The result has a row for
+    every ``row`` value with every ``col`` value, so the distinct values of
+    both are paired; they are taken from the counts, not from the rows.
     """
     kept = df.na.drop(subset=[row, col])
     counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
-    all_cols = kept.select(col).distinct().agg(F.sort_array(F.collect_list(col))).scalar()
-    pairs = kept.select(row).distinct().select(row, F.explode(all_cols).alias(col))
+    pairs = counts.select(row).distinct().crossJoin(counts.select(col).distinct())
     out = pairs.join(counts, on=[row, col], how="left")
     return out.select(row, col, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
