@@ -264,13 +264,9 @@ def _fit_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit k=3 on [age, sex_index] and tag every row with its (stably numbered) cluster."""
-    data = _fit_input(spark, data_dir).persist()
-    try:
-        model = K.kmeans_fit(data, "features", k=3, seed=1)
-        tagged = K.features_to_array(K.kmeans_predict(data, model, "features"))
-        return _publish(spark, tagged, "kmeans_clusters")
-    finally:
-        data.unpersist()
+    model = K.kmeans_fit_points(_indexed(spark, data_dir), ["age", "sex_index"], k=3, seed=1)
+    tagged = K.kmeans_predict(_fit_input(spark, data_dir), model, "features")
+    return _publish(spark, K.features_to_array(tagged), "kmeans_clusters")
 
 
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
