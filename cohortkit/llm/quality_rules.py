@@ -28,8 +28,9 @@ FEATURES = {
     "log_mark_percent": 0.3,
     "duplicate_line_share": 0.1,
 }
-#: Share of a group's rows on which its estimate is refitted.
-CORE_SHARE = 0.75
+#: Share of a group's rows on which its estimate is refitted: just over half, so that
+#: junk stays outside as long as it is the smaller part.
+CORE_SHARE = 0.51
 REFITS = 3
 #: Groups with fewer rows are estimated together; fewer than this in all reject nothing.
 MIN_GROUP_ROWS = 100

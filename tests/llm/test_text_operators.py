@@ -82,6 +82,14 @@ def test_quality_rejects_outliers_only(spark):
     assert all(got[i]["kept"] == (i < 300) for i in got)
 
 
+def test_quality_rejects_junk_that_fills_much_of_a_group(spark):
+    """Invented words; 40% of the group is ridden with symbols."""
+    words = lambda: " ".join("".join(random.choice("abcdeilmnorst") for _ in range(random.randrange(2, 9))) for _ in range(90))
+    rows = [(i, words() if i < 300 else re.sub(" ", "### ", words()), "en", "a") for i in range(500)]
+    got = by_id(quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert all(got[i]["kept"] == (i < 300) for i in got)
+
+
 def test_line_windows(docs, texts):
     got = {(r["doc_id"], r["text"]) for r in line_dedup.remove_repeated_lines(docs).collect()}
     blanks, seen, expected = " \t\x0b\x0c\r", set(), set()
