@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from cohortkit.llm.common import broadcast_if_small, read_table, store
 
 #: Elements that hold no article text.
-SKIPPED = set("head script style template noscript iframe svg canvas object nav header footer aside form button select textarea dialog menu".split())
+SKIPPED = set("head script style template noscript iframe svg canvas object button select textarea".split())
+#: Elements around page furniture, as a rule.
+ASIDES = set("nav header footer aside form dialog menu".split())
 #: Elements whose text runs to their own end tag, markup or not.
 RAW = set("script style textarea title noscript template iframe".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -30,62 +33,118 @@ BLOCKS = set(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 CONTAINERS = set("article body div main section td".split())
-#: Words in a class, id or role that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|recommend\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])",
-    re.I,
-)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that authors put around an article; they are kept whole.
+ARTICLES = set("article main".split())
+#: Classes, ids and roles of page furniture: one of the first words, alone or with others of both kinds.
+_THINGS = r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|recommend\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?"
+_PLACES = r"site|global|top|bottom|left|right|primary|secondary|main|area|bar|block|box|buttons?|container|form|inner|items?|links?|list|posts|articles|section|wrap|wrapper|\d+"
+FURNITURE = re.compile(rf"(?:^|\s)(?:(?:{_PLACES})[_-]+)*(?:{_THINGS})(?:[_-]+(?:{_THINGS}|{_PLACES}))*(?=$|\s)", re.I)
+#: Readers' discussions, which may be longer than the article.
+DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|reply|respond)(?:$|[\s_-])", re.I)
+LEGAL_LINE = re.compile(r"(?:©|\(c\)|copyright\b).{0,200}$", re.I)
 #: A container nested in another replaces it if it holds this share of its text.
 INNER_SHARE = 0.8
 
 _token = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_attribute = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+_attribute = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_letter = re.compile(r"\w")
 
 
 @dataclass
 class Node:
     tag: str
     path: str
-    skipped: bool
     parent: Node | None = None
-    text: float = 0.0
+    #: Whether its text is left out for certain, and whether its marks speak for it.
+    skipped: bool = False
+    furniture: bool = False
+    discussion: bool = False
+    has_title: bool = False
+    #: Running text inside, before furniture is left out; the rest only of what stays.
+    held: int = 0
+    text: int = 0
+    own_text: int = 0
     blocks: list[str] = field(default_factory=list)
-    order: int = 0
 
 
-def _names(attributes: str) -> tuple[str, str]:
-    """An element's class for its path, and all that may name page furniture."""
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _attribute.finditer(attributes)} if "=" in attributes else {}
-    hidden = "hidden" if re.search(r"(?i)\bhidden\b|display:\s*none", attributes) else ""
+@lru_cache(20_000)
+def _marks(attributes: str) -> tuple[str, bool, bool, bool]:
+    """An element's class for its path, and whether it is hidden, named as furniture, or as a discussion."""
+    found = {}
+    for m in _attribute.finditer(attributes):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    hidden = (
+        "hidden" in found
+        or found.get("aria-hidden", "").strip().lower() == "true"
+        or bool(re.search(r"(?i)(?:^|[;\s])display\s*:\s*none", found.get("style", "")))
+    )
     names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
     first = re.sub(r"\d+", "0", found.get("class", "").strip().lower()).split()
-    return ".".join(sorted(first)), f"{names} {hidden}"
+    return ".".join(sorted(first)), hidden, bool(FURNITURE.search(names)), bool(DISCUSSION.search(names))
+
+
+def _fill(nodes: list[Node], blocks: list[tuple[str, bool, Node]]) -> list[Node]:
+    """Give each container its blocks of text, and return those outside of furniture.
+
+    What is marked as furniture or hidden stays if it holds most of the page's
+    running text, as wrappers of whole pages do.  A discussion has to hold the
+    page's title for that.
+    """
+    total = 0
+    for text, running, leaf in blocks:
+        total += len(text) if running else 0
+        node: Node | None = leaf
+        while node:
+            node.held += len(text) if running else 0
+            node.has_title |= leaf.tag == "h1"
+            node = node.parent
+    for node in nodes:  # parents come first
+        wraps = 2 * node.held > total and (node.has_title or not node.discussion)
+        node.skipped |= (node.parent is not None and node.parent.skipped) or (node.furniture and not wraps)
+    for text, running, leaf in blocks:
+        if not leaf.skipped:
+            node, inner = leaf, True
+            while node:
+                if node.tag in CONTAINERS:
+                    node.blocks.append(text)
+                    node.text += len(text) if running else 0
+                    node.own_text += len(text) if running and inner else 0
+                    inner = False
+                node = node.parent
+    return [n for n in nodes if n.tag in CONTAINERS and not n.skipped]
 
 
 def containers(html: str) -> list[Node]:
     """The page's containers in order of their start, with the blocks of text inside each."""
-    root = Node("", "", False)
-    found, stack, piece = [], [root], []
-    linked = 0
+    root = Node("", "")
+    nodes, blocks, stack, piece = [], [], [root], []
+    linked, plain = 0, False
+
+    def add(text: str) -> None:
+        nonlocal plain
+        piece.append(text)
+        plain = plain or not linked and bool(_letter.search(text))
 
-    def flush(links: bool) -> None:
+    def flush() -> None:
+        nonlocal plain
         if piece:
             text = " ".join(unescape("".join(piece)).split())
             piece.clear()
-            if text and not stack[-1].skipped:
-                for node in stack:
-                    if node.tag in CONTAINERS:
-                        node.blocks.append(text)
-                        node.text += 0 if links else len(text)
+            leaf = stack[-1]
+            if text and not leaf.skipped:
+                running = (plain or any(n.tag in HEADINGS for n in stack[-4:])) and not LEGAL_LINE.match(text)
+                blocks.append((text, running, leaf))
+        plain = False
 
     at, end = 0, len(html)
     while at < end:
         m = _token.search(html, at)
         if not m:
-            piece.append(html[at:])
+            add(html[at:])
             break
         if m.start() > at:
-            piece.append(html[at : m.start()])
+            add(html[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
@@ -94,8 +153,8 @@ def containers(html: str) -> list[Node]:
             if tag == "br":
                 piece.append(" ")
                 continue
-            if tag in BLOCKS or tag in SKIPPED:
-                flush(linked > 0)
+            if tag in BLOCKS or tag in SKIPPED or tag in ASIDES:
+                flush()
             if tag in RAW:
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                 at = close.end() if close else end
@@ -105,24 +164,28 @@ def containers(html: str) -> list[Node]:
             if tag in BLOCKS and any(n.tag == "p" for n in stack[-8:]):  # a block ends an open paragraph
                 while any(n.tag == "p" for n in stack[-8:]):
                     stack.pop()
-            name, marks = _names(m[3])
+            name, hidden, named, discussion = _marks(m[3])
             parent = stack[-1]
-            skipped = parent.skipped or tag in SKIPPED or " hidden" in marks or bool(tag not in ("body", "html", "article", "main") and FURNITURE.search(marks))
-            path = f"{parent.path}/{tag}{'.' + name if name else ''}" if tag != "html" and (tag in BLOCKS or tag in SKIPPED) else parent.path
-            node = Node(tag, path, skipped, parent, order=len(found))
+            in_path = tag != "html" and (tag in BLOCKS or tag in SKIPPED or tag in ASIDES)
+            path = f"{parent.path}/{tag}{'.' + name if name else ''}" if in_path else parent.path
+            node = Node(tag, path, parent, parent.skipped or tag in SKIPPED, discussion=discussion)
+            if tag not in ("body", "html") and tag not in ARTICLES:
+                # An article's own header holds its title.
+                heads = (tag == "header" or named) and "header" in (tag, name) and any(n.tag in ARTICLES for n in stack)
+                node.furniture = hidden or (tag in ASIDES or named) and not heads
             stack.append(node)
+            nodes.append(node)
             linked += tag == "a"
-            if tag in CONTAINERS and not skipped:
-                found.append(node)
         else:
-            if tag in BLOCKS or tag in SKIPPED:
-                flush(linked > 0)
+            if tag in BLOCKS or tag in SKIPPED or tag in ASIDES:
+                flush()
             if any(n.tag == tag for n in stack):
                 while stack[-1].tag != tag:
                     linked -= stack.pop().tag == "a"
                 linked -= stack.pop().tag == "a"
-    flush(False)
-    if root.text == 0 and not found and html.strip():
+    flush()
+    found = _fill(nodes, blocks)
+    if not found and blocks:
         return containers(f"<body>{html}</body>") if not html.startswith("<body>") else []
     return found
 

@@ -247,6 +247,24 @@ def test_pages(spark):
     assert (text[5], text[6], text[7], text[8]) == ("Short.", "", "", "plain <text>")
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        '<body class="overflow-hidden"><div>',
+        '<body><div aria-hidden="false">',
+        '<body><div class="content has-sidebar">',
+        '<body><div class="no-comments">',
+        '<body><form id="page"><div>',
+        '<body><div class="widget">',
+    ],
+)
+def test_layout_classes_do_not_hide_an_article(start):
+    """Invented page whose wrapper is named after what stands beside it."""
+    page = start + '<h1>Title</h1><p>Some text of the article.</p></div><div hidden>No</div><p style="display: none">No</p><div class="sidebar">No</div>'
+    path = page_text.best_container(page_text.containers(page)).path
+    assert page_text.page_text(page, path) == page_text.page_text(page, None) == "Title\n\nSome text of the article."
+
+
 def test_archives(spark, tmp_path):
     """Invented payloads; equal ones of 1000 bytes and more become revisits."""
     long, short = "ü" * 700, "<p>short</p>"
