@@ -43,8 +43,6 @@ FURNITURE = re.compile(rf"(?:^|\s)(?:(?:{_PLACES})[_-]+)*(?:{_THINGS})(?:[_-]+(?
 #: Readers' discussions, which may be longer than the article.
 DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|reply|respond)(?:$|[\s_-])", re.I)
 LEGAL_LINE = re.compile(r"(?:©|\(c\)|copyright\b).{0,200}$", re.I)
-#: A container nested in another replaces it if it holds this share of its text.
-INNER_SHARE = 0.8
 
 _token = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _attribute = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
@@ -191,18 +189,33 @@ def containers(html: str) -> list[Node]:
 
 
 def best_container(nodes: list[Node]) -> Node | None:
-    """The innermost container that still holds most of the page's running text."""
+    """The page's article or main element, else the innermost container with all its running text.
+
+    An inner container may leave out links and furniture, but no title or lead.
+    """
     best = max(nodes, key=lambda n: n.text, default=None)
     for node in nodes:  # inner containers come after those around them
-        if best is not None and node.text >= INNER_SHARE * best.text and node.path.startswith(best.path + "/"):
+        if best is None or best.tag in ARTICLES:
+            break
+        if node.text == best.text or node.tag in ARTICLES and 2 * node.text > best.text:
             best = node
     return best
 
 
+def _with_lead(node: Node) -> Node:
+    """The container around ``node`` if text stands in it beside ``node``, as titles and leads do."""
+    outer = node.parent
+    while outer and outer.tag not in ("body", "html", ""):
+        if outer.tag in CONTAINERS and outer.own_text:
+            node = outer
+        outer = outer.parent
+    return node
+
+
 def page_text(html: str | None, path: str | None) -> str:
     """Blocks under ``path`` in page order; under the page's own best container if it has no such path."""
     nodes = containers(html or "")
-    chosen = [n for n in nodes if n.path == path and n.blocks]
+    chosen = list({id(n): n for n in (_with_lead(n) for n in nodes if n.path == path and n.blocks)}.values())
     if not chosen:
         best = best_container(nodes)
         chosen = [best] if best else []

@@ -265,6 +265,19 @@ def test_layout_classes_do_not_hide_an_article(start):
     assert page_text.page_text(page, path) == page_text.page_text(page, None) == "Title\n\nSome text of the article."
 
 
+@pytest.mark.parametrize("outer", ["article", "main", 'div class="post"'])
+def test_titles_and_leads_stay_with_their_article(outer):
+    """Invented page whose longest part is a container of its own inside the article."""
+    tag = outer.split()[0]
+    title = '<header><h1><a href="/a">Title</a></h1></header>' if tag != "div" else '<h1><a href="/a">Title</a></h1>'
+    body = "A long text of many words. " * 20
+    page = f'<body><ul><li><a href="/">Home</a></li></ul><{outer}>{title}<p>Lead.</p><div class="body"><p>{body}</p></div></{tag}><div>© Firm</div></body>'
+    whole = f"Title\n\nLead.\n\n{body.strip()}"
+    best = page_text.best_container(page_text.containers(page))
+    assert "\n\n".join(best.blocks) == whole
+    assert page_text.page_text(page, best.path + "/div.body") == whole
+
+
 def test_archives(spark, tmp_path):
     """Invented payloads; equal ones of 1000 bytes and more become revisits."""
     long, short = "ü" * 700, "<p>short</p>"
