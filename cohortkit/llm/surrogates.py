@@ -26,7 +26,7 @@ CYRILLIC_NAME = r"\p{IsCyrillic}"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+",
     "key": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64}|(?:gh[pousr]|sk|xox[abp])[_-][A-Za-z0-9_-]{16,})(?![A-Za-z0-9])",
-    "password": r"(?i:(?<![a-z])(?:password|passwd|pwd|secret|api_?key|token)\s?[=:]\s?)[\"']?[^\s\"']{6,}",
+    "password": r"(?i:(?<![a-z])(?:password|passwd|pwd|secret|api_?key|token)\s?[=:]\s?)[\"']?(?=[^\s\"']*[\p{L}\p{N}])[^\s\"']{6,}",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]){3}\d{1,7}(?!\d)|(?<!\d)\d{13,19}(?!\d)",
@@ -43,6 +43,8 @@ ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùâêîôûäëïöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
+#: Draws after which surrogates grow longer, by one character each, so that a free one always exists.
+SAME_LENGTH_DRAWS = 2
 #: Given names by script and gender.
 GIVEN_NAMES = {
     (False, False): ["Adam", "Benjamin", "Daniel", "David", "Felix", "Gabriel", "Leo", "Lucas", "Martin", "Oscar", "Paul", "Samuel", "Simon", "Thomas", "Victor"],
@@ -89,7 +91,8 @@ def _rewritten(text: Column, seed: Column) -> Column:
     size = F.length(text)
 
     def place(char: Column, i: Column) -> Column:
-        letters = reduce(lambda rest, a: F.when(F.contains(F.lit(a), char), F.lit(a)).otherwise(rest), ALPHABETS, char)
+        other = F.when(F.rlike(char, F.lit(r"\p{Lu}")), ALPHABETS[4]).when(F.rlike(char, F.lit(r"[\p{L}\p{N}]")), ALPHABETS[2]).otherwise(char)
+        letters = reduce(lambda rest, a: F.when(F.contains(F.lit(a), char), F.lit(a)).otherwise(rest), ALPHABETS, other)
         right = F.length(F.translate(F.substring(text, i + 2, size), " ()-.+", ""))
         return F.struct(letters.alias("letters"), right.alias("right"))
 
@@ -112,9 +115,12 @@ def _parts(entity: Column, key: str, draw: Column) -> Column:
         .when(kind == "name", F.regexp_extract(mention, r"(\S+)$", 1))
         .otherwise(F.regexp_replace(mention, FIXED_STARTS, ""))
     )
+    last = F.regexp_extract(rewritten, r"([\p{L}\p{N}])[^\p{L}\p{N}]*$", 1)
+    more = F.repeat(F.when(last == "", "x").otherwise(last), draw - SAME_LENGTH_DRAWS)
+    rewritten = F.when(draw > SAME_LENGTH_DRAWS, F.concat(rewritten, more)).otherwise(rewritten)
     given = F.when(kind == "name", F.regexp_extract(mention, rf"^{TITLES}\.? (\S+) ", 1)).otherwise("")
     seed = F.sha2(F.concat_ws("\n", F.lit(key), entity["identity"], draw.cast("string")), 256)
-    return F.struct(kind.alias("kind"), seed.alias("seed"), fixed.alias("fixed"), given.alias("given"), rewritten.alias("rest"))
+    return F.struct(kind.alias("kind"), draw.alias("draw"), seed.alias("seed"), fixed.alias("fixed"), given.alias("given"), rewritten.alias("rest"))
 
 
 def _given_name(title: Column, given: Column, key: str) -> Column:
@@ -132,6 +138,8 @@ def surrogates(entities: Column, key: str, draw) -> Column:
     def built(p: Column) -> Column:
         octet = lambda n, low, size: (_draw(p["seed"], F.lit(n), F.lit(size)) + low).cast("string")
         address = F.concat_ws(".", octet(0, 240, 15), octet(1, 0, 256), octet(2, 0, 256), octet(3, 1, 254))
+        long_address = F.concat_ws(":", F.lit("fd00"), *[F.substring(p["seed"], at, 4) for at in range(1, 29, 4)])
+        address = F.when(p["draw"] > SAME_LENGTH_DRAWS, long_address).otherwise(address)
         given = F.when(p["kind"] == "name", _given_name(p["fixed"], p["given"], key)).otherwise("")
         end = F.when(p["kind"] == "email", ".example").otherwise("")
         return F.when(p["kind"] == "address", address).otherwise(F.concat(p["fixed"], given, _rewritten(p["rest"], p["seed"]), end))

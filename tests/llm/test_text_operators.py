@@ -333,6 +333,15 @@ def test_clashing_surrogates_are_drawn_again(spark):
     assert len(set(new)) == 64 and not set(new) & {r["mention"] for r in mails.collect()}
 
 
+def test_a_free_surrogate_always_exists(spark):
+    """Made-up: a masked password, and nearly all surnames of two letters."""
+    names = [a + b for a in "BCDFGHJKLMNPQRSTVWXZ" for b in "aeiou"]
+    rows = [("password: ******** and password: 密码密码密码",)] + [(f"Dr {n}",) for n in names]
+    got = [r["text"] for r in surrogates.replace_entities(spark.createDataFrame(rows, "text string"), "key").collect()]
+    assert got[0].startswith("password: ******** and password: ") and "密" not in got[0]
+    assert len(set(got[1:])) == len(names) and not {t.split()[-1] for t in got[1:]} & set(names)
+
+
 def test_empty_tables(spark, no_docs):
     bench = spark.createDataFrame([], "item_id long, text string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
