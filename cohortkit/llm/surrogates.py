@@ -18,10 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.common import broadcast_if_small, read_table, store
+from cohortkit.llm.given_names import MEN, WOMEN, any_of
 
-TITLES = r"(?:Mrs?|Ms|Miss|Dr|Herrn?|Frau|Señora?|Señorita|Sra?|Monsieur|Madame|Mlle|Mme|Господин|Госпожа)"
+TITLES = r"(?:Mrs?|Ms|Miss|Dr|Prof(?:essor)?|Herrn?|Frau|Señora?|Señorita|Sra?|Monsieur|Madame|Mlle|Mme|Господин|Госпожа)"
 WOMENS_TITLES = r"^(?:Mrs|Ms|Miss|Frau|Señora|Señorita|Sra|Madame|Mlle|Mme|Госпожа)\b"
 CYRILLIC_NAME = r"\p{IsCyrillic}"
+_TITLED = rf"(?:{TITLES}\.? )"
+_SURNAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L}{2}))+"
+_GIVEN = rf"{any_of(MEN + WOMEN)}(?:-\p{{Lu}}\p{{L}}+)?(?!\p{{L}})"
+#: What may stand between a given name and a surname, and before a surname.
+_PARTICLE = r"(?:van|von|der|den|de|del|della|di|da|du|la|le|bin|al|zu)"
+_BETWEEN = rf"(?: (?:{_GIVEN}(?= (?:\p{{Lu}}|{_PARTICLE} ))|\p{{Lu}}\.|{_PARTICLE}))"
 #: Kinds of entity with their patterns. The first that fits wins.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -32,7 +39,7 @@ PATTERNS = {
     "card": r"(?<!\d)(?:\d{4}[ -]){3}\d{1,7}(?!\d)|(?<!\d)\d{13,19}(?!\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|(?<!\d)\+\d{8,15}(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"\b{TITLES}\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLED}*{_GIVEN}{_BETWEEN}* {_SURNAME}|{_TITLED}+(?:{_PARTICLE} )*{_SURNAME}(?: {_SURNAME})?)",
 }
 #: What a key, password or number keeps of its start: its label, country or issuer.
 FIXED_STARTS = r"(?i)^((?:password|passwd|pwd|secret|api_?key|token)\s?[=:]\s?[\"']?|AKIA|[A-Z]{2}(?=\d{2})|\+\d{1,3}(?=[ .(-])|\d(?=[\d -]{12,}$)|)"
@@ -72,6 +79,15 @@ def _identity(kind: Column, mention: Column) -> Column:
     return F.concat(kind, F.lit(":"), value)
 
 
+def _given_identity(mention: Column) -> Column:
+    """Gender and given names of a person, which are an entity of their own; empty if none are given."""
+    given = F.regexp_extract(mention, rf"^{_TITLED}*(.+) \S+$", 1)
+    given = F.when(F.rlike(given, F.lit(rf"^{_TITLED}*(?:{TITLES}\.?|{_PARTICLE}(?: {_PARTICLE})*)$")), "").otherwise(given)
+    first = F.regexp_extract(given, r"^[^ -]+", 0)
+    woman = F.when(first.isin(WOMEN), True).when(first.isin(MEN), False).otherwise(F.rlike(mention, F.lit(WOMENS_TITLES)))
+    return F.when(given == "", "").otherwise(F.concat(F.when(woman, "given:w:").otherwise("given:m:"), given))
+
+
 def _entities(mentions: Column) -> Column:
     """Mentions as structs of mention, kind and identity.
 
@@ -79,7 +95,15 @@ def _entities(mentions: Column) -> Column:
     instead of repeating it.
     """
     kinds = F.transform(mentions, lambda m: F.struct(m.alias("mention"), _kind(m).alias("kind")))
-    return F.transform(kinds, lambda e: F.struct(e["mention"], e["kind"], _identity(e["kind"], e["mention"]).alias("identity")))
+    return F.transform(
+        kinds,
+        lambda e: F.struct(
+            e["mention"],
+            e["kind"],
+            _identity(e["kind"], e["mention"]).alias("identity"),
+            F.when(e["kind"] == "name", _given_identity(e["mention"])).otherwise("").alias("given"),
+        ),
+    )
 
 
 def _draw(seed: Column, at: Column, size: Column) -> Column:
@@ -106,7 +130,7 @@ def _parts(entity: Column, key: str, draw: Column) -> Column:
     """The entity's seed, what stays at its start, and what is rewritten."""
     mention, kind = entity["mention"], entity["kind"]
     fixed = (
-        F.when(kind == "name", F.regexp_extract(mention, rf"^({TITLES}\.? )", 1))
+        F.when(kind == "name", F.regexp_extract(mention, rf"^({_TITLED}*)", 1))
         .when(kind == "email", F.lit(""))
         .otherwise(F.regexp_extract(mention, FIXED_STARTS, 1))
     )
@@ -118,33 +142,37 @@ def _parts(entity: Column, key: str, draw: Column) -> Column:
     last = F.regexp_extract(rewritten, r"([\p{L}\p{N}])[^\p{L}\p{N}]*$", 1)
     more = F.repeat(F.when(last == "", "x").otherwise(last), draw - SAME_LENGTH_DRAWS)
     rewritten = F.when(draw > SAME_LENGTH_DRAWS, F.concat(rewritten, more)).otherwise(rewritten)
-    given = F.when(kind == "name", F.regexp_extract(mention, rf"^{TITLES}\.? (\S+) ", 1)).otherwise("")
     seed = F.sha2(F.concat_ws("\n", F.lit(key), entity["identity"], draw.cast("string")), 256)
-    return F.struct(kind.alias("kind"), draw.alias("draw"), seed.alias("seed"), fixed.alias("fixed"), given.alias("given"), rewritten.alias("rest"))
+    return F.struct(kind.alias("kind"), draw.alias("draw"), seed.alias("seed"), fixed.alias("fixed"), rewritten.alias("rest"))
 
 
-def _given_name(title: Column, given: Column, key: str) -> Column:
-    cyrillic, woman = F.rlike(given, F.lit(CYRILLIC_NAME)), F.rlike(title, F.lit(WOMENS_TITLES))
-    name = F.lit("")
+def _given_name(identity: Column, key: str, draw: Column) -> Column:
+    """A given name of the same script and gender; each further draw joins one more name to it."""
+    cyrillic, woman = F.rlike(identity, F.lit(CYRILLIC_NAME)), F.startswith(identity, F.lit("given:w:"))
+    seed = F.concat_ws("\n", F.lit(key), identity, draw.cast("string"))
+    joined = F.lit("")
     for (script, gender), names in GIVEN_NAMES.items():
-        pick = F.get(F.array(*map(F.lit, names)), _draw(F.lit(key), given, F.lit(len(names))))
-        name = F.when((cyrillic == script) & (woman == gender), F.concat(pick, F.lit(" "))).otherwise(name)
-    return F.when(given == "", "").otherwise(name)
+        pick = lambda k: F.get(F.array(*map(F.lit, names)), _draw(F.sha2(seed, 256), k, F.lit(len(names))))
+        some = F.array_join(F.transform(F.sequence(F.lit(0), draw), pick), "-")
+        joined = F.when((cyrillic == script) & (woman == gender), some).otherwise(joined)
+    return joined
 
 
 def surrogates(entities: Column, key: str, draw) -> Column:
-    """Replacements for an array of entities; ``draw(entity)`` says how often each has been drawn again."""
+    """Replacements for an array of entities; ``draw(identity)`` says how often each has been drawn again."""
+
+    def given_name(e: Column) -> Column:
+        return F.when(e["given"] == "", "").otherwise(F.concat(_given_name(e["given"], key, draw(e["given"])), F.lit(" ")))
 
     def built(p: Column) -> Column:
         octet = lambda n, low, size: (_draw(p["seed"], F.lit(n), F.lit(size)) + low).cast("string")
         address = F.concat_ws(".", octet(0, 240, 15), octet(1, 0, 256), octet(2, 0, 256), octet(3, 1, 254))
         long_address = F.concat_ws(":", F.lit("fd00"), *[F.substring(p["seed"], at, 4) for at in range(1, 29, 4)])
         address = F.when(p["draw"] > SAME_LENGTH_DRAWS, long_address).otherwise(address)
-        given = F.when(p["kind"] == "name", _given_name(p["fixed"], p["given"], key)).otherwise("")
         end = F.when(p["kind"] == "email", ".example").otherwise("")
-        return F.when(p["kind"] == "address", address).otherwise(F.concat(p["fixed"], given, _rewritten(p["rest"], p["seed"]), end))
+        return F.when(p["kind"] == "address", address).otherwise(F.concat(p["fixed"], p["given"], _rewritten(p["rest"], p["seed"]), end))
 
-    return F.transform(F.transform(entities, lambda e: _parts(e, key, draw(e))), built)
+    return F.transform(F.transform(entities, lambda e: _parts(e, key, draw(e["identity"])).withField("given", given_name(e))), built)
 
 
 def redrawn_entities(mentions: DataFrame, key: str) -> DataFrame:
@@ -159,9 +187,12 @@ def redrawn_entities(mentions: DataFrame, key: str) -> DataFrame:
     entities = store(entities.withColumn("draw", F.lit(0)), "entities")
     real = entities.select(F.col("identity").alias("new"))
     while True:
-        own = F.array(F.struct("mention", "kind", "identity"))
-        new = entities.select("identity", "draw", F.explode(surrogates(own, key, lambda _: F.col("draw"))).alias("text"))
-        drawn = store(new.select("identity", "draw", _entities(F.array("text"))[0]["identity"].alias("new")), "drawn")
+        own = F.array(F.struct("mention", "kind", "identity", F.lit("").alias("given")))
+        text = F.explode(surrogates(own, key, lambda _: F.col("draw"))).alias("text")
+        others = entities.where("kind != 'given'").select("identity", "draw", text)
+        others = others.select("identity", "draw", _entities(F.array("text"))[0]["identity"].alias("new"))
+        names = F.concat(F.lit("new "), _given_name(F.col("identity"), key, F.col("draw"))).alias("new")
+        drawn = store(others.unionByName(entities.where("kind = 'given'").select("identity", "draw", names)), "drawn")
         first = drawn.groupBy("new").agg(F.min(F.struct("draw", "identity")).alias("first"), F.count("*").alias("n")).where("n > 1")
         shared = drawn.join(first, "new").where(F.col("identity") != F.col("first.identity")).select("identity")
         clashes = store(shared.unionByName(drawn.join(real, "new", "left_semi").select("identity")).distinct(), "clashes")
@@ -179,32 +210,40 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     equal surrogates in all rows, repeated rows and rows without a doc_id included.
     """
     found = F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0))
-    marked = docs.withColumn("_found", F.when(F.rlike("text", F.lit(r"@|\d|[_=:]|" + TITLES)), found))
+    marked = docs.withColumn("_found", F.when(F.rlike("text", F.lit(r"[@\d_=:]|" + PATTERNS["name"])), found))
+    # Surnames found in a text are replaced where they stand alone in it, too.
+    people = F.filter("_found", lambda m: F.rlike(m, F.lit(f"^(?:{PATTERNS['name']})$")))
+    surnames = F.array_distinct(F.transform(people, lambda m: F.regexp_extract(m, r"(\S+)$", 1)))
+    alone = F.concat(F.lit(ANY_ENTITY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join("_surnames", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    marked = marked.withColumn("_surnames", surnames).withColumn("_pattern", F.when(F.size("_surnames") > 0, alone).otherwise(ANY_ENTITY))
+    again = F.when(F.size("_surnames") > 0, F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))).otherwise(F.col("_found"))
+    marked = marked.withColumn("_found", again).drop("_surnames")
     mentions = store(marked.select(F.explode("_found").alias("mention")).distinct(), "mentions")
     again = store(redrawn_entities(mentions, key), "redrawn")
     # Surrogates of redrawn entities reach only the texts that mention one.
     text_key = F.xxhash64("text")
     affected = (
         marked.where(F.size("_found") > 0)
-        .select(text_key.alias("_key"), F.inline(_entities(F.array_distinct("_found"))))
+        .select(text_key.alias("_key"), F.explode(_entities(F.array_distinct("_found"))).alias("e"))
+        .select("_key", F.explode(F.array("e.identity", "e.given")).alias("identity"))
         .join(broadcast_if_small(again), "identity")
         .groupBy("_key")
-        .agg(F.map_from_entries(F.collect_set(F.struct("mention", "draw"))).alias("_draws"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("identity", "draw"))).alias("_draws"))
     )
     if again.isEmpty():
         ready = marked.withColumn("_draws", F.lit(None).cast("map<string,int>"))
     else:
         ready = marked.join(broadcast_if_small(store(affected, "affected")), text_key == F.col("_key"), "left").drop("_key")
-    draws = lambda e: F.coalesce(F.try_element_at("_draws", e["mention"]), F.lit(0))
+    draws = lambda identity: F.coalesce(F.try_element_at("_draws", identity), F.lit(0))
     new = surrogates(_entities(F.col("_found")), key, draws)
-    between = F.split("text", ANY_ENTITY)
+    between = F.split("text", F.col("_pattern"))
     pieces = F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit("")))))
     return ready.withColumns(
         {
             "n_replaced": F.coalesce(F.size("_found"), F.lit(0)).cast("long"),
             "text": F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(F.col("text")),
         }
-    ).drop("_found", "_draws")
+    ).drop("_found", "_draws", "_pattern")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -333,6 +333,19 @@ def test_clashing_surrogates_are_drawn_again(spark):
     assert len(set(new)) == 64 and not set(new) & {r["mention"] for r in mails.collect()}
 
 
+def test_people_are_found_without_titles_and_stay_apart(spark):
+    """Made-up people who share a surname."""
+    given = "Adam Alan Albert Brian Carl Daniel David Eric Felix Frank George Henry Hugo John Karl Kevin Leon Louis Martin Peter".split()
+    rows = [("Anna Smith and Prof. Smith met. Smith's talk; Smithers left.",), ("Dr Anna van der Smith. Then Smith said so to Peter J. Miller.",)]
+    rows += [(f"Mr {g} Miller",) for g in given]
+    got = [r["text"] for r in surrogates.replace_entities(spark.createDataFrame(rows, "text string"), "key").collect()]
+    first = re.fullmatch(r"([\w-]+) (\w+) and Prof\. (\w+) met\. (\w+)'s talk; Smithers left\.", got[0])
+    assert first[2] == first[3] == first[4] != "Smith"
+    second = re.fullmatch(r"Dr [\w-]+ (\w+)\. Then (\w+) said so to [\w-]+ (\w+)\.", got[1])
+    assert second[1] == second[2] == first[2]
+    assert {t.split()[-1] for t in got[2:]} == {second[3]}
+
+
 def test_a_free_surrogate_always_exists(spark):
     """Made-up: a masked password, and nearly all surnames of two letters."""
     names = [a + b for a in "BCDFGHJKLMNPQRSTVWXZ" for b in "aeiou"]
