@@ -180,11 +180,14 @@ def redrawn_entities(mentions: DataFrame, key: str) -> DataFrame:
 
     ``mentions`` has one column, mention.  Of entities that would share a
     surrogate the first keeps it; the others, and all whose surrogate is a real
-    entity, are drawn again until nothing clashes.
+    entity, are drawn again until nothing clashes.  Given names are entities of
+    their own, so that people who share a surname stay apart; their surrogates
+    may be real given names.
     """
     known = mentions.select(F.inline(_entities(F.array("mention"))))
     entities = known.groupBy("identity").agg(F.min("mention").alias("mention"), F.first("kind").alias("kind"))
-    entities = store(entities.withColumn("draw", F.lit(0)), "entities")
+    given = known.where("given != ''").select(F.col("given").alias("identity"), F.lit("").alias("mention"), F.lit("given").alias("kind"))
+    entities = store(entities.unionByName(given.distinct()).withColumn("draw", F.lit(0)), "entities")
     real = entities.select(F.col("identity").alias("new"))
     while True:
         own = F.array(F.struct("mention", "kind", "identity", F.lit("").alias("given")))

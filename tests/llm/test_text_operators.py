@@ -343,7 +343,7 @@ def test_people_are_found_without_titles_and_stay_apart(spark):
     assert first[2] == first[3] == first[4] != "Smith"
     second = re.fullmatch(r"Dr [\w-]+ (\w+)\. Then (\w+) said so to [\w-]+ (\w+)\.", got[1])
     assert second[1] == second[2] == first[2]
-    assert {t.split()[-1] for t in got[2:]} == {second[3]}
+    assert len(set(got[2:])) == len(given) and {t.split()[-1] for t in got[2:]} == {second[3]}
 
 
 def test_a_free_surrogate_always_exists(spark):
