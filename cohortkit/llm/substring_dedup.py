@@ -8,7 +8,9 @@ Ranking every position through Spark would move many times the corpus.  But any
 two equal strings of 50 bytes have the same lowest-ranked part of 24 bytes, so it
 is enough to look at these parts, about one position in fourteen.  Parts that
 are unique over all documents drop out; the strings around the others are dealt
-to tasks by their part, and ranked there at full length.
+to tasks by their part, and ranked there at full length.  Strings around parts
+that very many documents hold are grouped by their rank instead, so that no task
+gets them all.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SLICE = 2_000_000
 #: Repeated parts up to which tasks get a list of them (4 bytes each) and skip all
 #: other text at once; beyond it, all strings go to the final ranking.
 LISTED_PARTS = 16_000_000
+#: Documents that hold a part beyond which the strings around it are too many for one task.
+CROWDED = 10_000
 
 _random = np.random.default_rng(20)
 _BYTE_RANKS = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -142,7 +146,7 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"packed": [_short(batch["part"].to_numpy(dtype=np.int64).view(np.uint64)).tobytes()]})
 
 
-def _candidates(repeated):
+def _candidates(repeated, crowded):
     """Strings around repeated parts; what a slice shows to be repeated is settled at once."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +165,7 @@ def _candidates(repeated):
             yield settled.assign(part=settled["doc_id"], run=None)
             if len(first):
                 run = np.repeat(np.arange(len(first)), counts)
-                open_ = np.flatnonzero(np.bincount(run[~seen], minlength=len(first)))
+                open_ = np.flatnonzero((np.bincount(run[~seen], minlength=len(first)) > 0) & ~np.isin(part, crowded.value))
                 data = s.data.tobytes()
                 runs = [data[a : b + LENGTH] for a, b in zip(first[open_].tolist(), last[open_].tolist())]
                 yield pd.DataFrame(
@@ -171,6 +175,33 @@ def _candidates(repeated):
     return found
 
 
+def _crowded_strings(crowded):
+    """Rank and place of each string around a crowded part, unless its slice shows it to be repeated."""
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for s in _slices(batches):
+            keep = np.isin(s.part, crowded.value)
+            if keep.any():
+                counts = (s.last - s.first + 1)[keep]
+                windows = _ranges(s.first[keep], counts)
+                docs = np.repeat(s.doc[keep], counts)
+                ranks = prefix_ranks(s.data, LENGTH)[windows]
+                new = ~_seen_earlier(ranks, docs)
+                starts = windows + np.repeat(s.shift[keep], counts)
+                yield pd.DataFrame({"rank": ranks[new].view(np.int64), "doc_id": docs[new], "start": starts[new]})
+
+    return found
+
+
+def _crowded_spans(texts: DataFrame, crowded) -> DataFrame:
+    """What ``_settle`` finds, for the strings around crowded parts."""
+    strings = store(texts.mapInPandas(_crowded_strings(crowded), "rank long, doc_id long, start long"), "strings")
+    firsts = strings.groupBy("rank").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = broadcast_if_small(store(firsts.where("last > first").select("rank", "first"), "firsts"))
+    later = strings.join(firsts, "rank").where("doc_id > first")
+    return later.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rank the strings of all runs dealt to this task at full length."""
     runs, docs, starts = [], [], []
@@ -193,15 +224,18 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end): stretches of bytes, maybe overlapping, repeated from smaller doc_ids."""
     texts = docs.where("doc_id is not null and octet_length(text) >= 50").select(F.col("doc_id").cast("long"), "text")
-    parts = texts.mapInPandas(_parts, "part long").groupBy("part").count().where("count > 1").select("part")
+    parts = texts.mapInPandas(_parts, "part long").groupBy("part").count().where("count > 1")
     parts = store(parts, "parts")
+    often = [r["part"] for r in parts.where(F.col("count") > CROWDED).select("part").toLocalIterator()]
+    crowded = docs.sparkSession.sparkContext.broadcast(np.array(often, dtype=np.int64).view(np.uint64))
     listed = None
     if parts.count() <= LISTED_PARTS:
-        packed = b"".join(r["packed"] for r in parts.mapInPandas(_packed, "packed binary").toLocalIterator())
+        packed = b"".join(r["packed"] for r in parts.select("part").mapInPandas(_packed, "packed binary").toLocalIterator())
         listed = docs.sparkSession.sparkContext.broadcast(np.sort(np.frombuffer(packed, dtype=np.uint32)))
-    found = texts.mapInPandas(_candidates(listed), "doc_id long, start long, end long, part long, run binary")
+    found = texts.mapInPandas(_candidates(listed, crowded), "doc_id long, start long, end long, part long, run binary")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return found.repartition(partitions, "part").mapInPandas(_settle, "doc_id long, start long, end long")
+    spans = found.repartition(partitions, "part").mapInPandas(_settle, "doc_id long, start long, end long")
+    return spans.unionByName(_crowded_spans(texts, crowded)) if often else spans
 
 
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

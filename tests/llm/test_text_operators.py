@@ -189,7 +189,9 @@ def test_byte_bpe_equals_the_tokenizer_library(docs, texts):
         assert np.frombuffer(bpe.encode(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
-def test_substrings(docs, texts):
+@pytest.mark.parametrize("crowded", [substring_dedup.CROWDED, 2])
+def test_substrings(docs, texts, crowded, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
     got = by_id(substring_dedup.remove_repeated_substrings(docs))
     seen = set()
     for i, text in enumerate(texts):
