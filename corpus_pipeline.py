@@ -14,9 +14,14 @@ from cohortkit.llm.common import broadcast_if_small, read_table, store
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules; rows without a doc_id go."""
-    kept = quality_rules.judge_quality(docs).where("kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(store(kept, "passed")), "doc_id", "left_semi").select(docs.columns)
+    """Keep the documents that pass the quality rules, with or without a doc_id.
+
+    A verdict depends on text, language and source alone, so a digest of these carries it back.
+    """
+    parts = [F.coalesce(F.col(c), F.lit("\x00")) for c in ("lang", "source", "text")]
+    digest = F.sha2(F.concat_ws("\x01", *parts), 256)
+    kept = quality_rules.judge_quality(docs.withColumn("doc_id", digest)).where("kept").select(F.col("doc_id").alias("_digest")).distinct()
+    return docs.join(broadcast_if_small(store(kept, "passed")), digest == F.col("_digest"), "left_semi").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortkit.llm import (
     byte_bpe,
     components,
@@ -90,6 +91,14 @@ def test_quality_rejects_junk_that_fills_much_of_a_group(spark):
     assert all(got[i]["kept"] == (i < 300) for i in got)
 
 
+def test_quality_verdicts_do_not_depend_on_ids(spark):
+    """Invented words: a good text without an id, and a bad one that shares a good one's id."""
+    good = [" ".join(f"{random.choice(VOCABULARY)}{random.choice('abcdefgh')}" for _ in range(90)) for _ in range(2)]
+    rows = [(None, good[0], None, "a"), (1, good[1], "en", None), (1, "short", "en", None), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r["text"] for r in corpus_pipeline.drop_low_quality(spark, docs, "").collect()) == sorted(good)
+
+
 def test_line_windows(docs, texts):
     got = {(r["doc_id"], r["text"]) for r in line_dedup.remove_repeated_lines(docs).collect()}
     blanks, seen, expected = " \t\x0b\x0c\r", set(), set()
