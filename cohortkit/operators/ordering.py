@@ -27,9 +27,13 @@ def global_row_number(
     order: list[Column],
     out: str = "rank",
     num_partitions: int | None = None,
+    number_type: str = "int",
 ) -> DataFrame:
     """Exact ``row_number()`` per ``by`` group in ``order``, without one task per group.
 
+    Numbers are ints, as Spark's own; groups of over two billion rows need
+    ``number_type="bigint"``.
+
     ``order`` must make the numbering deterministic up to rows that are
     interchangeable for the caller.  Null group keys form a group of their
     own, as in SQL.  The sorted, position-tagged rows are written once to the
@@ -62,7 +66,7 @@ def global_row_number(
     ]
     joined = tagged.join(offsets, on=reduce(lambda a, b: a & b, cond), how="inner")
     numbered = joined.withColumn(
-        out, (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")
+        out, (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast(number_type)
     )
     return numbered.drop("_pid", "_pos", "_opid", "_first", "_before", *[f"_o_{c}" for c in by])
 
