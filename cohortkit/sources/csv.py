@@ -7,15 +7,13 @@ quoted newlines, and the usual spreadsheet null tokens.
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.sources.csv_blocks import RECORDS, csv_records, parse_csv
+
 # Field texts that spreadsheet tools write for a missing value.
 NULL_TOKENS = [
     "", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None",
@@ -42,22 +40,17 @@ def null_tokens_to_null(c: Column, tokens: list[str] = NULL_TOKENS) -> Column:
 def read_raw_csv(
     spark: SparkSession, path: str, schema: T.StructType, null_tokens: list[str] = NULL_TOKENS
 ) -> DataFrame:
-    """A header CSV read as text, null tokens nulled, then cast to ``schema``.
+    """Header CSV files read as text, null tokens nulled, then cast to ``schema``.
 
     Fields are read as strings first, so that every null spelling is caught
     and nothing is trimmed.  Casting uses ANSI rules, so a malformed number
     fails the job instead of silently becoming a null that would later be
-    imputed.  ``multiLine`` keeps quoted newlines; it also makes each file a
-    single task, so convert large inputs to Parquet once.
+    imputed.  Missing fields at a record's end are null.  Files of any size
+    are shared out over many tasks (see ``csv_blocks``).
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    df = (
-        spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .schema(text_schema).csv(path)
-    )
-    return df.select(
-        *[null_tokens_to_null(F.col(f.name), null_tokens).cast(f.dataType).alias(f.name) for f in schema.fields]
+    fields = enumerate(schema.fields)
+    return csv_records(spark, path).select(
+        *[null_tokens_to_null(F.get("fields", F.lit(i)), null_tokens).cast(f.dataType).alias(f.name) for i, f in fields]
     )
 
 
@@ -102,20 +95,15 @@ EXPORT_SCHEMA = T.StructType(
 # The export header ends in a comma, which adds one blank-named column.
 EXPORT_FIELD_COUNT = len(EXPORT_SCHEMA.fields) + 1
 
-_RECORDS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
-
 
 def _split_csv_text(text: str | None) -> list[list[str]]:
     """Data records of one CSV text: BOM removed, header and blank lines skipped."""
     if text is None:
         return []
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-    return records[1:]
+    return parse_csv(text.removeprefix("\ufeff"))[1:]
 
 
-@F.pandas_udf(_RECORDS_TYPE)
+@F.pandas_udf(RECORDS)
 def split_csv_records(texts: pd.Series) -> pd.Series:
     """Split each whole-file CSV text into its data records (lists of field texts).
 
@@ -123,27 +111,34 @@ def split_csv_records(texts: pd.Series) -> pd.Series:
     quotes become one.  Runs on Arrow batches inside the executors; each file
     is parsed by the task that holds its row.
     """
-    csv.field_size_limit(sys.maxsize)
     return texts.map(_split_csv_text)
 
 
 def parse_export_records(exports: DataFrame, name_col: str = "file_name", text_col: str = "content") -> DataFrame:
-    """One row per data record of every file, validated against ``EXPORT_SCHEMA``.
+    """One row per data record of every stored file text, validated (see ``validate_export_records``).
 
     Returns ``file_name, record_no, n_fields, reason`` and the typed fields.
+    """
+    recs = exports.select(
+        F.col(name_col).alias("file_name"),
+        F.posexplode(split_csv_records(F.col(text_col))).alias("record_no", "fields"),
+    )
+    return validate_export_records(recs)
+
+
+def validate_export_records(records: DataFrame) -> DataFrame:
+    """Records (``fields`` and any other columns) checked against ``EXPORT_SCHEMA`` and typed.
+
+    Adds ``n_fields``, ``reason`` and the typed fields in place of ``fields``.
     ``reason`` is null for a good record, ``field_count`` when the record does
     not have exactly the header's number of fields, or ``bad_<column>`` for
     the first numeric field that does not parse.  Null tokens become null;
     no other text is changed.
     """
-    recs = exports.select(
-        F.col(name_col).alias("file_name"),
-        F.posexplode(split_csv_records(F.col(text_col))).alias("record_no", "_fields"),
-    )
-    n_fields = F.size("_fields")
+    n_fields = F.size("fields")
     typed, problems = {}, []
     for i, field in enumerate(EXPORT_SCHEMA.fields):
-        raw = null_tokens_to_null(F.col("_fields")[i])
+        raw = null_tokens_to_null(F.get("fields", F.lit(i)))
         if isinstance(field.dataType, (T.LongType, T.IntegerType)):
             value = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(field.dataType))
         elif isinstance(field.dataType, T.DoubleType):
@@ -156,9 +151,8 @@ def parse_export_records(exports: DataFrame, name_col: str = "file_name", text_c
     reason = F.when(n_fields != EXPORT_FIELD_COUNT, F.lit("field_count"))
     for bad, label in problems:
         reason = reason.when(bad, F.lit(label))
-    return recs.select(
-        "file_name",
-        "record_no",
+    return records.select(
+        *[c for c in records.columns if c != "fields"],
         n_fields.alias("n_fields"),
         reason.alias("reason"),
         *[F.when(n_fields == EXPORT_FIELD_COUNT, v).alias(k) for k, v in typed.items()],
