@@ -50,6 +50,11 @@ COVID = "COVID-19"
 # Projection codes of the view lookup (the lookup table itself is read from data).
 VIEW_LOOKUP_KEY = "view"
 VIEW_LOOKUP_VALUE = "view_desc"
+VIEW_DESCRIPTIONS = {
+    "PA": "Posteroanterior view",
+    "AP": "Anteroposterior view",
+    "LATERAL": "Lateral view",
+}
 
 # Catalog layout of the published case table.
 TABLE_NAME = "covid_metadata_partitioned"

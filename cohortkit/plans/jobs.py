@@ -3,9 +3,9 @@
 Every job reads the stored tables (``case_records``, ``case_revisions``,
 ``image_files``, ``metadata_exports``, ``view_lookup``), runs its operators
 lazily and returns a DataFrame.  Jobs whose purpose includes publishing
-write their output into a fresh run folder under the session's shared
-checkpoint folder and return the written data read back, so collecting the
-result does not recompute the job.
+write a complete new version of their output, make it the one found under the
+job's name (see ``sources.snapshots``), and return the written data read back,
+so collecting the result does not recompute the job.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from cohortkit.operators import timelines as TL
 from cohortkit.plans.cleaning import clean_cases, enrich_cases, finding_variants
 from cohortkit.sources import csv as CSV
 from cohortkit.sources import tables
+from cohortkit.sources.snapshots import published
 from cohortkit.workspace import new_run_dir
 
 ROW_ORDER = ["record_id", "received_at"]
@@ -69,7 +70,11 @@ def _publish_parquet(df: DataFrame, run_dir: str, name: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    return _publish_parquet(df, new_run_dir(spark, job), job)
+    store = published(spark, job)
+    run = store.new_version()
+    result = _publish_parquet(df, run, job)
+    store.publish(run)
+    return result
 
 
 # ---------------------------------------------------------------------------
@@ -78,12 +83,14 @@ def _publish(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 def clean_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw case rows and export them as a header CSV.
 
-    The cleaned rows are materialised once as Parquet in the run folder; the
-    CSV export and the returned frame both read that copy.
+    The cleaned rows are materialised once as Parquet; the CSV export and the
+    returned frame both read that copy.
     """
-    run = new_run_dir(spark, "clean_case_records")
+    store = published(spark, "clean_case_records")
+    run = store.new_version()
     cleaned = _publish_parquet(cleaned_rows(spark, data_dir), run, "cleaned")
     CSV.write_csv(cleaned, f"{run}/metadata_cleaned.csv")
+    store.publish(run)
     return cleaned
 
 
@@ -142,9 +149,11 @@ def covid_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metadata_with_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows with finding_unified and age_category, published twice (metadata_with_udf and metadata)."""
-    run = new_run_dir(spark, "metadata_with_udf")
+    store = published(spark, "metadata_with_udf")
+    run = store.new_version()
     out = _publish_parquet(enriched_rows(spark, data_dir), run, "metadata_with_udf")
-    out.write.mode("overwrite").parquet(f"{run}/metadata")
+    out.write.parquet(f"{run}/metadata")
+    store.publish(run)
     return out
 
 

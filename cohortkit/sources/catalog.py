@@ -70,11 +70,20 @@ def read_results(spark: SparkSession, base: str, names: Sequence[str]) -> dict[s
     return {n: spark.read.parquet(f"{base.rstrip('/')}/{n}") for n in names}
 
 
-def query_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Run SQL after registering the given DataFrames as temporary views."""
-    for name, frame in (views or {}).items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(text)
+def query_sql(spark: SparkSession, text: str, relations: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The result of any SELECT over catalog tables and the given relations.
+
+    The relations have their names for this statement only, and hide catalog
+    tables of the same name.
+    """
+    relations = relations or {}
+    try:
+        for name, frame in relations.items():
+            frame.createOrReplaceTempView(name)
+        return spark.sql(text)
+    finally:
+        for name in relations:
+            spark.catalog.dropTempView(name)
 
 
 def lookup_table(spark: SparkSession, mapping: Mapping[str, str], key: str, value: str) -> DataFrame:
