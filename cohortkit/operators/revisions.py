@@ -8,7 +8,9 @@ an aggregation or an equi-join on ``record_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.ordering import global_row_number
@@ -132,3 +134,13 @@ def revision_history(cases: DataFrame, valid: DataFrame) -> DataFrame:
     return joined.select(
         "record_id", "version", "revision_id", "valid_from", "valid_to", "is_deleted", "finding", "sex", "age", "view"
     )
+
+
+def finding_changes(cases: DataFrame, valid: DataFrame, classify: Callable[[str], Column], deleted: str = "DELETED") -> DataFrame:
+    """Records per class of their finding before and after corrections; ``deleted`` if they are gone."""
+    before = latest_per_key(cases.select("record_id", "received_at", "finding"), "record_id", "received_at")
+    wins = winning_revisions(valid).select("record_id", "op", F.col("finding").alias("corrected"))
+    joined = before.join(wins, "record_id", "left")
+    after = F.when(F.col("op") == "D", deleted).when(F.col("op") == "U", classify("corrected")).otherwise(classify("finding"))
+    classes = joined.select(classify("finding").alias("finding_before"), after.alias("finding_after"))
+    return classes.groupBy("finding_before", "finding_after").agg(F.count("*").alias("n_records"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.rules import col_of, nan_as_null, percent
+from cohortkit.operators.ordering import global_row_number
 
 
 def _keep_keys(df: DataFrame, cols: Sequence[str], drop_null_keys: bool) -> DataFrame:
@@ -258,3 +259,23 @@ def approx_distinct(df: DataFrame, col: str, by: str | Column, rsd: float = 0.01
     return df.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(col_of(col), rsd).alias(out)
     )
+
+
+def exact_quantiles(df: DataFrame, col: str, by: str, quantiles: dict[str, float]) -> DataFrame:
+    """Per group (null is one): ``n_records`` and exact quantiles of ``col``, interpolated linearly.
+
+    Rows are sorted over all tasks and numbered within their group; only those at
+    the wanted places are looked at.  So neither a large group nor a column with as
+    many values as rows is held by one task.  Rows with a null in ``col`` are left out.
+    """
+    rows = df.where(F.col(col).isNotNull()).select(F.col(by).alias("_group"), F.col(col).alias("_value"))
+    numbered = global_row_number(rows, ["_group"], [F.col("_value").asc()], "_place", number_type="bigint")
+    sizes = numbered.groupBy("_group").agg(F.max("_place").alias("n_records")).withColumnRenamed("_group", by)
+    places = numbered.join(sizes, F.col("_group").eqNullSafe(F.col(by)))
+    at = {name: F.lit(q) * (F.col("n_records") - 1) + 1 for name, q in quantiles.items()}
+    ends = {name: (F.floor(p), F.ceil(p)) for name, p in at.items()}
+    wanted = places.where(F.col("_place").isin(*[e for pair in ends.values() for e in pair]))
+    value = lambda place: F.max(F.when(F.col("_place") == place, F.col("_value")))
+    found = wanted.groupBy(by, "n_records").agg(*[value(e).alias(f"_{name}_{i}") for name, pair in ends.items() for i, e in enumerate(pair)])
+    between = lambda name: F.col(f"_{name}_0") + (at[name] - F.floor(at[name])) * (F.col(f"_{name}_1") - F.col(f"_{name}_0"))
+    return found.select(by, "n_records", *[between(name).alias(name) for name in quantiles])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.rules import days_between, month_start, percent
+from cohortkit.functions.rules import days_between, month_start, percent, utc_date
 from cohortkit.operators.ordering import global_row_number, previous_in_sequence
 
 
@@ -96,3 +96,21 @@ def late_arrivals(first_rows: DataFrame, late_days: float = 7.0) -> DataFrame:
     return first_rows.filter(F.col("study_time").isNotNull() & (delay > late_days)).select(
         "record_id", "study_time", "received_at", delay.alias("delay_days")
     )
+
+
+def daily_curve(df: DataFrame, time_col: str) -> DataFrame:
+    """Rows per UTC day from the first day to the last, days without rows included.
+
+    With the mean over seven days (fewer at the start) and the running total.  Rows
+    without a time are left out.  The windows run over days, not rows.
+    """
+    days = df.where(F.col(time_col).isNotNull()).groupBy(utc_date(time_col).alias("day")).agg(F.count("*").alias("n"))
+    calendar = days.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    curve = calendar.join(days, "day", "left").select("day", F.coalesce("n", F.lit(0)).alias("n_cases"))
+    order = Window.orderBy("day")
+    return curve.select(
+        "day",
+        "n_cases",
+        F.avg("n_cases").over(order.rowsBetween(-6, 0)).alias("mean_7_days"),
+        F.sum("n_cases").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("total_cases"),
+    )

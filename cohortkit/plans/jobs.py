@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions import presets as P
-from cohortkit.functions.rules import last_path_element, month_start, nan_as_null
+from cohortkit.functions.rules import days_between, last_path_element, month_start, nan_as_null
 from cohortkit.operators import cleaning as C
 from cohortkit.operators import clustering as K
 from cohortkit.operators import images as I
@@ -633,3 +633,30 @@ def image_format_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_start") == "89504E470D0A1A0A", "png").when(F.startswith("_start", F.lit("FFD8FF")), "jpeg").otherwise("unknown").alias("actual_format"),
     )
     return formats.filter((F.col("named_format") != F.col("actual_format")) | (F.col("actual_format") == "unknown"))
+
+
+def diagnosis_changes_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How corrections move case records between unified diagnoses, deletions included."""
+    valid = _classified_revisions(spark, data_dir).where("reason is null")
+    return V.finding_changes(tables.case_records(spark, data_dir), valid, P.finding_unified)
+
+
+def image_reuse_by_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case rows whose image was also filed, under another name, for another patient."""
+    cases = tables.case_records(spark, data_dir).select("record_id", "received_at", "patientid", "filename")
+    reused = I.reused_images(cases.dropDuplicates(CASE_COPY_KEY), tables.image_files(spark, data_dir))
+    return reused.select("record_id", "received_at", "patientid", "filename", "content_md5", "n_files", "n_patients")
+
+
+def covid_epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily COVID-19 cases with seven-day mean and running total, without gaps in the calendar."""
+    cases = covid_rows(spark, data_dir).select("record_id", "received_at", "study_time")
+    return TL.daily_curve(TL.latest_per_key(cases, "record_id", "received_at"), "study_time")
+
+
+def reporting_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles and 95th percentile of the days from study to first arrival, per location."""
+    cases = tables.case_records(spark, data_dir).select("record_id", "received_at", "study_time", "location")
+    first = TL.earliest_per_key(cases, "record_id", "received_at").where("study_time is not null")
+    delays = first.select("location", days_between("received_at", "study_time").alias("delay"))
+    return S.exact_quantiles(delays, "delay", "location", {"q25": 0.25, "median": 0.5, "q75": 0.75, "q95": 0.95})

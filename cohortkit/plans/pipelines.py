@@ -1,11 +1,12 @@
 """The end-to-end analytics job and the report built on its published results.
 
 ``run_analysis`` cleans the case rows once, materialises them, and writes
-the eight analysis outputs into one run folder.  A run counts as published
-only when its manifest (one row per output with its row count) exists; the
-manifest is written last, and only then are the catalog tables named after
-the outputs repointed to the new run, replacing their predecessors.  ``build_reports`` reads a published run and
-writes the report tables behind the charts, again ending with a manifest.
+the eight analysis outputs into one run folder.  When all are complete, with a
+manifest (one row per output with its row count), the run is published: all
+outputs switch together (see ``published_analysis``).  Catalog tables of the
+same names follow one by one, for use from SQL.  ``build_reports`` reads a
+published run and writes the report tables behind the charts, again ending with
+a manifest.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from cohortkit.plans.jobs import CASE_COPY_KEY, RANK_INPUT
 from cohortkit.plans.tablejobs import publish_cleaned_table
 from cohortkit.sources import tables
 from cohortkit.sources.catalog import point_table, read_results, replace_table
-from cohortkit.workspace import new_run_dir
+from cohortkit.sources.snapshots import published
 
 ANALYSIS_OUTPUTS = [
     "covid_metadata_partitioned",
@@ -73,13 +74,13 @@ def _counts(spark: SparkSession, folder: str, names: list[str]) -> list[tuple[st
 
 
 def _write_clusters(enriched: DataFrame, path: str) -> None:
-    """Index sex, fit k-means (k=3, seed 1) on [age, sex_index], tag every row and write them."""
-    fit_input = K.assemble_features(K.index_labels(enriched, "sex", "sex_index"), ["age", "sex_index"]).persist()
-    try:
-        model = K.kmeans_fit(fit_input, "features", k=3, seed=1)
-        _write(K.features_to_array(K.kmeans_predict(fit_input, model)), path)
-    finally:
-        fit_input.unpersist()
+    """Index sex, fit k-means (k=3, seed 1) on [age, sex_index], tag every row and write them.
+
+    The fit reads two columns and keeps only their distinct values.
+    """
+    indexed = K.index_labels(enriched, "sex", "sex_index")
+    model = K.kmeans_fit_points(indexed, ["age", "sex_index"], k=3, seed=1)
+    _write(K.features_to_array(K.kmeans_predict(K.assemble_features(indexed, ["age", "sex_index"]), model)), path)
 
 
 def _manifest(spark: SparkSession, run: str, counts: list[tuple[str, int]]) -> DataFrame:
@@ -90,7 +91,8 @@ def _manifest(spark: SparkSession, run: str, counts: list[tuple[str, int]]) -> D
 
 def run_analysis(spark: SparkSession, data_dir: str) -> str:
     """Run every analysis stage over freshly cleaned rows; return the published run folder."""
-    run = new_run_dir(spark, "analyze_cases")
+    store = published(spark, "analyze_cases")
+    run = store.new_version()
     _write(clean_cases(tables.case_records(spark, data_dir), copy_key=CASE_COPY_KEY), f"{run}/_cleaned")
     cleaned = spark.read.parquet(f"{run}/_cleaned")
 
@@ -114,12 +116,19 @@ def run_analysis(spark: SparkSession, data_dir: str) -> str:
     _run_all(tasks)
     counts = [(P.TABLE_NAME, table.count())] + _counts(spark, run, ANALYSIS_OUTPUTS[1:])
     _manifest(spark, run, counts)
+    store.publish(run)
     replace_table(spark, P.TABLE_NAME, unpublished)
     for name in ANALYSIS_OUTPUTS[1:]:
         point_table(spark, name, f"{run}/{name}")
     return run
 
 
+def published_analysis(spark: SparkSession) -> dict[str, DataFrame]:
+    """All outputs of the last complete analysis run, by name, and its manifest."""
+    run = published(spark, "analyze_cases").versions(1)[0]
+    return read_results(spark, run, [*ANALYSIS_OUTPUTS, MANIFEST])
+
+
 def analyze_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analytics job; return its manifest of ``(output, row_count)``."""
     run = run_analysis(spark, data_dir)

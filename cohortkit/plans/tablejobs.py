@@ -37,7 +37,7 @@ def publish_cleaned_table(spark: SparkSession, cleaned: DataFrame, run_dir: str,
         buckets=P.TABLE_BUCKETS,
         bucket_by=P.TABLE_BUCKET_BY,
         sort_by=P.TABLE_SORT_BY,
-        path=f"{run_dir}/{name}",
+        path=f"{run_dir}/{P.TABLE_NAME}",
     )
     return read_case_table(spark, name)
 

@@ -19,6 +19,8 @@ def test_analysis_outputs_are_published_as_tables(spark, small_dir):
     assert set(manifest) == set(pipelines.ANALYSIS_OUTPUTS)
     for name in pipelines.ANALYSIS_OUTPUTS:
         assert spark.table(name).count() == manifest[name]
+    found = pipelines.published_analysis(spark)
+    assert {n: found[n].count() for n in pipelines.ANALYSIS_OUTPUTS} == manifest
 
 
 def test_failed_run_leaves_published_tables_alone(spark, small_dir, monkeypatch):

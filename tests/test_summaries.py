@@ -130,3 +130,14 @@ def test_approx_quantiles_and_distinct_meet_their_bounds(spark):
     exact = len({pid for _, _, pid in rows})
     assert abs(d["n_patients"] - exact) <= 0.05 * exact
     assert d["n_rows"] == n
+
+
+def test_exact_quantiles_of_distinct_values_equal_numpy(spark):
+    rng = np.random.default_rng(5)
+    groups = {"large": rng.normal(size=5000), None: rng.exponential(size=37), "one": np.array([2.5])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("large", None), ("nothing", None)]
+    frame = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    found = S.exact_quantiles(frame, "v", "g", {"low": 0.05, "mid": 0.5, "top": 1.0}).collect()
+    assert {r["g"]: r["n_records"] for r in found} == {g: len(v) for g, v in groups.items()}
+    for r in found:
+        assert np.allclose([r["low"], r["mid"], r["top"]], np.quantile(groups[r["g"]], [0.05, 0.5, 1.0]), rtol=1e-12)
