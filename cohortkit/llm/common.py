@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.workspace import new_run_dir
 
@@ -40,10 +41,35 @@ def positions(first: int, last: Column) -> Column:
     return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array().cast("array<int>"))
 
 
-#: Rows up to which a stored table may be sent to every executor for a join.
-BROADCAST_ROWS = 300_000
+#: Data up to which a stored table may be sent to every executor for a join.
+BROADCAST_BYTES = 32_000_000
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    """About what a row holds: its texts and arrays, and 16 bytes for each column."""
+    total = F.lit(16 * len(schema))
+    for field in schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            total += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, T.ArrayType):
+            total += F.greatest(F.size(field.name), F.lit(0)) * 16
+    return total.cast("long")
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it is small enough; else joins shuffle as usual."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Mark a stored table for broadcast if its measured size allows; else joins shuffle as usual."""
+    size = stored.agg(F.sum(_row_bytes(stored.schema))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
+def without_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in the one column of ``dropped``.
+
+    Only the keys to drop are stored and joined, as they are usually few.  Rows
+    with a null key stay.
+    """
+    name = "_dropped"
+    while name in docs.columns:
+        name += "_"
+    keys = store(dropped.distinct().toDF(name), "dropped")
+    return docs.join(broadcast_if_small(keys), key == F.col(name), "left_anti")

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import broadcast_if_small, read_table, store
+from cohortkit.llm.common import read_table, without_rows
 
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
@@ -211,10 +211,9 @@ def _searcher(shared):
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text holds a test item."""
+    """``docs`` without the rows whose text holds a test item; null and empty texts stay."""
     key = F.xxhash64("text")
-    leaked = store(find_leaks(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_key")).distinct(), "leaked")
-    return docs.join(broadcast_if_small(leaked), key == F.col("_key"), "left_anti")
+    return without_rows(docs, key, find_leaks(docs.select(key.alias("doc_id"), "text"), items).select("doc_id"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

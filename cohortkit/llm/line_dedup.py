@@ -60,22 +60,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     doc_id count as one document and lose the same lines.  A document that is
     wholly repeated keeps its row, with empty text.
     """
-    removed = store(repeated_line_positions(docs.select("doc_id", "text")), "removed")
-    removed = removed.select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
-    joined = docs.join(broadcast_if_small(removed), F.col("doc_id") == F.col("_id"), "left").withColumn("_lines", F.split("text", "\n"))
-    kept = F.transform(
-        F.array_except(positions(0, F.size("_lines") - 1), F.col("_removed")), lambda i: F.get("_lines", i)
-    )
-    split = joined.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-    filled = F.coalesce(F.size(F.filter("_lines", _filled)), F.lit(0)).cast("long")
-    left = F.size(F.filter("_kept", _filled))
-    return split.withColumns(
-        {
-            "n_lines": filled,
-            "n_removed": F.when(F.col("_kept").isNull(), F.lit(0)).otherwise(filled - left).cast("long"),
-            "text": F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")),
-        }
-    ).drop("_id", "_removed", "_lines", "_kept")
+    removed = broadcast_if_small(store(repeated_line_positions(docs.select("doc_id", "text")), "removed"))
+    joined = docs.join(removed, docs["doc_id"] == removed["doc_id"], "left")
+    lines, cut = F.split(docs["text"], "\n"), removed["removed"]
+    left = F.transform(F.array_except(positions(0, F.size(lines) - 1), cut), lambda i: F.get(lines, i))
+    filled = lambda parts: F.coalesce(F.size(F.filter(parts, _filled)), F.lit(0)).cast("long")
+    changed = {
+        "n_lines": filled(lines),
+        "n_removed": F.when(cut.isNull(), F.lit(0)).otherwise(filled(lines) - filled(left)).cast("long"),
+        "text": F.when(cut.isNull(), docs["text"]).otherwise(F.array_join(left, "\n")),
+    }
+    names = [*docs.columns, *[c for c in ("n_lines", "n_removed") if c not in docs.columns]]
+    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in names])
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

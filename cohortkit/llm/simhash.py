@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import broadcast_if_small, read_table, store
+from cohortkit.llm.common import broadcast_if_small, read_table, store, without_rows
 from cohortkit.llm.components import component_labels
 
 BITS = 64
@@ -194,11 +194,15 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
 
     Rows repeating that doc_id collapse to one; rows without a doc_id are kept.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text")).where(F.col("doc_id") == F.col("component_id"))
-    first = store(groups.groupBy("doc_id").count(), "kept")
-    kept = docs.join(broadcast_if_small(first.where("count = 1").select("doc_id")), "doc_id", "left_semi")
-    repeated = docs.join(first.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(repeated).unionByName(docs.where("doc_id is null"))
+    groups = store(near_duplicate_groups(docs.select("doc_id", "text")).where("doc_id is not null"), "members")
+    first = F.col("doc_id") == F.col("component_id")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(first).alias("first"))
+    kept = without_rows(docs, F.col("doc_id"), ids.where("not first").select("doc_id"))
+    repeated = store(ids.where("first and rows > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without_rows(kept, F.col("doc_id"), repeated).unionByName(once.select(docs.columns))
 
 
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
