@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import byte_bpe, decontamination, line_dedup, quality_rules, simhash
-from cohortkit.llm.common import broadcast_if_small, read_table, store
+from cohortkit.llm.common import read_table, store, without_rows
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,8 +20,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     parts = [F.coalesce(F.col(c), F.lit("\x00")) for c in ("lang", "source", "text")]
     digest = F.sha2(F.concat_ws("\x01", *parts), 256)
-    kept = quality_rules.judge_quality(docs.withColumn("doc_id", digest)).where("kept").select(F.col("doc_id").alias("_digest")).distinct()
-    return docs.join(broadcast_if_small(store(kept, "passed")), digest == F.col("_digest"), "left_semi").select(docs.columns)
+    judged = quality_rules.judge_quality(docs.select(digest.alias("doc_id"), "lang", "source", "text"))
+    return without_rows(docs, digest, judged.where("not kept").select("doc_id"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,17 +32,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group."""
+    """Keep one document of each SimHash group.
+
+    Null and empty texts are near-duplicates of each other.  Rows that share the
+    kept doc_id collapse to one; rows without a doc_id stay.
+    """
     return simhash.keep_one_per_group(docs).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the rows whose text holds a benchmark item; null and empty texts stay."""
     return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text by its token ids."""
+    """Replace the text by its token ids, row by row; null and empty texts have none."""
     return byte_bpe.encode_documents(docs, byte_bpe.read_vocabulary()).drop("text")
 
 
