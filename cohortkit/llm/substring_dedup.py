@@ -10,12 +10,13 @@ is enough to look at these parts, about one position in fourteen.  Parts that
 are unique over all documents drop out; the strings around the others are dealt
 to tasks by their part, and ranked there at full length.  Strings around parts
 that very many documents hold are grouped by their rank instead, so that no task
-gets them all.
+gets them all.  Beside its rank, a string has a second one, so that together they
+have 128 bits: different strings never share both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,22 +27,25 @@ from cohortkit.llm.common import broadcast_if_small, read_table, store
 
 LENGTH = 50
 PART = 24
-#: Bytes ranked at once in a task.
-SLICE = 2_000_000
+#: Bytes that a task looks at together, and how many of them are ranked at once, so that they fit its cache.
+SLICE, STRETCH = 2_000_000, 32_768
 #: Repeated parts up to which tasks get a list of them (4 bytes each) and skip all
 #: other text at once; beyond it, all strings go to the final ranking.
 LISTED_PARTS = 16_000_000
 #: Documents that hold a part beyond which the strings around it are too many for one task.
 CROWDED = 10_000
+#: Such parts that tasks get a list of, those of most documents first.
+CROWDED_PARTS = 2_000_000
 
 _random = np.random.default_rng(20)
 _BYTE_RANKS = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = _random.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Even, which makes the last step of both ranks together reversible.
+_SECOND = _FACTORS[0] - np.uint64(1)
 
 
-def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """64-bit rank of the ``length`` bytes from each position, by doubling; equal strings rank equal."""
-    ranks, size = _BYTE_RANKS[data], 1
+def _joined(ranks: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Ranks of ``length`` bytes from those of ``size``, by doubling."""
     while size < length and len(ranks):
         step = min(size, length - size)
         ranks = ranks[:-step] * _FACTORS[size] + ranks[step:]
@@ -50,6 +54,28 @@ def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
+def _by_stretches(work: Callable[[np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """What ``work`` gives for the ``width`` values from each position."""
+    out = np.empty(max(len(values) - width + 1, 0), dtype=np.uint64)
+    for at in range(0, len(out), STRETCH):
+        out[at : at + STRETCH] = work(values[at : at + STRETCH + width - 1])
+    return out
+
+
+def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """64-bit rank of the ``length`` bytes from each position, by doubling; equal strings rank equal."""
+    return _by_stretches(lambda part: _joined(_BYTE_RANKS[part], 1, length), data, length)
+
+
+def string_ranks(parts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ranks of the whole strings that start ``at`` these places, from the ranks of all parts."""
+    middle = parts[at + (LENGTH - 2 * PART)] * _FACTORS[PART]
+    begin, end = parts[at], parts[at + (LENGTH - PART)]
+    middle ^= middle >> np.uint64(31)
+    begin = begin + middle
+    return begin * _FACTORS[1] + end, begin + end * _SECOND
+
+
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of the ``width`` values from each position."""
     size = 1
@@ -69,10 +95,12 @@ class Slice:
         n = len(self.data) - LENGTH + 1
         owner = np.repeat(np.arange(len(pieces)), sizes)
         self.whole = owner[:n] == owner[LENGTH - 1 :]
-        parts = prefix_ranks(self.data, PART)
+        self.parts = parts = prefix_ranks(self.data, PART)
         # The upper bits choose the part, the lower ones say where it stands.
         place = np.uint64((1 << 24) - 1)
-        lowest = _lowest(parts & ~place | np.arange(len(parts), dtype=np.uint64), LENGTH - PART + 1)[:n]
+        placed = parts & ~place | np.arange(len(parts), dtype=np.uint64)
+        width = LENGTH - PART + 1
+        lowest = _by_stretches(lambda part: _lowest(part, width), placed, width)
         new = np.ones(n, dtype=bool)
         new[1:] = (lowest[1:] != lowest[:-1]) | (owner[1:n] != owner[: n - 1])
         self.first = np.flatnonzero(new & self.whole)
@@ -106,14 +134,23 @@ def _ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def _seen_earlier(ranks: np.ndarray, docs: np.ndarray) -> np.ndarray:
+def _seen_earlier(ranks: tuple[np.ndarray, np.ndarray], docs: np.ndarray) -> np.ndarray:
     """Whether each string also stands in a document with a smaller id."""
-    order = np.lexsort((docs, ranks))
-    ranks, docs = ranks[order], docs[order]
-    new = np.ones(len(ranks), dtype=bool)
-    new[1:] = ranks[1:] != ranks[:-1]
-    out = np.empty(len(ranks), dtype=bool)
-    out[order] = docs > docs[np.maximum.accumulate(np.where(new, np.arange(len(ranks)), 0))]
+    first, second = ranks
+    if not len(first):
+        return np.zeros(0, dtype=bool)
+    order = np.argsort(first)
+    new = np.append(True, first[order][1:] != first[order][:-1])
+    other = np.append(True, second[order][1:] != second[order][:-1])
+    if (other & ~new).any():
+        # A first rank that different strings share.
+        order = np.lexsort((second, first))
+        new = np.append(True, (first[order][1:] != first[order][:-1]) | (second[order][1:] != second[order][:-1]))
+    starts = np.flatnonzero(new)
+    docs = docs[order]
+    smallest = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs))))
+    out = np.empty(len(docs), dtype=bool)
+    out[order] = docs > smallest
     return out
 
 
@@ -146,8 +183,15 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"packed": [_short(batch["part"].to_numpy(dtype=np.int64).view(np.uint64)).tobytes()]})
 
 
+STRINGS = "doc_id long, start long, end long, rank long, second long"
+
+
 def _candidates(repeated, crowded):
-    """Strings around repeated parts; what a slice shows to be repeated is settled at once."""
+    """Strings around repeated parts; what a slice shows to be repeated is settled at once.
+
+    Rows are settled stretches, runs of strings around one part, or, for crowded
+    parts, single strings with their ranks.  Only stretches have an end.
+    """
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = repeated.value if repeated else None
@@ -157,57 +201,45 @@ def _candidates(repeated, crowded):
                 at = np.minimum(np.searchsorted(known, _short(part)), len(known) - 1)
                 keep = known[at] == _short(part) if len(known) else np.zeros(len(part), dtype=bool)
                 first, last, part, doc, shift = (x[keep] for x in (first, last, part, doc, shift))
+            if not len(first):
+                continue
             counts = last - first + 1
             windows = _ranges(first, counts)
-            docs = np.repeat(doc, counts)
-            seen = _seen_earlier(prefix_ranks(s.data, LENGTH)[windows], docs)
-            settled = _spans(docs[seen], (windows + np.repeat(shift, counts))[seen])
-            yield settled.assign(part=settled["doc_id"], run=None)
-            if len(first):
-                run = np.repeat(np.arange(len(first)), counts)
-                open_ = np.flatnonzero((np.bincount(run[~seen], minlength=len(first)) > 0) & ~np.isin(part, crowded.value))
-                data = s.data.tobytes()
-                runs = [data[a : b + LENGTH] for a, b in zip(first[open_].tolist(), last[open_].tolist())]
-                yield pd.DataFrame(
-                    {"doc_id": doc[open_], "start": (first + shift)[open_], "end": 0, "part": part[open_].view(np.int64), "run": runs}
-                )
-
-    return found
-
-
-def _crowded_strings(crowded):
-    """Rank and place of each string around a crowded part, unless its slice shows it to be repeated."""
-
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for s in _slices(batches):
-            keep = np.isin(s.part, crowded.value)
-            if keep.any():
-                counts = (s.last - s.first + 1)[keep]
-                windows = _ranges(s.first[keep], counts)
-                docs = np.repeat(s.doc[keep], counts)
-                ranks = prefix_ranks(s.data, LENGTH)[windows]
-                new = ~_seen_earlier(ranks, docs)
-                starts = windows + np.repeat(s.shift[keep], counts)
-                yield pd.DataFrame({"rank": ranks[new].view(np.int64), "doc_id": docs[new], "start": starts[new]})
+            docs, starts = np.repeat(doc, counts), windows + np.repeat(shift, counts)
+            ranks = string_ranks(s.parts, windows)
+            seen = _seen_earlier(ranks, docs)
+            settled = _spans(docs[seen], starts[seen])
+            yield settled.assign(part=settled["doc_id"], run=None, rank=0, second=0)
+            full = np.isin(part, crowded.value)
+            single = ~seen & np.repeat(full, counts)
+            if single.any():
+                rank, second = (r[single].view(np.int64) for r in ranks)
+                yield pd.DataFrame({"doc_id": docs[single], "start": starts[single], "end": 0, "part": rank ^ starts[single], "run": None, "rank": rank, "second": second})
+            run = np.repeat(np.arange(len(first)), counts)
+            open_ = np.flatnonzero((np.bincount(run[~seen], minlength=len(first)) > 0) & ~full)
+            data = s.data.tobytes()
+            runs = [data[a : b + LENGTH] for a, b in zip(first[open_].tolist(), last[open_].tolist())]
+            yield pd.DataFrame(
+                {"doc_id": doc[open_], "start": (first + shift)[open_], "end": 0, "part": part[open_].view(np.int64), "run": runs, "rank": 0, "second": 0}
+            )
 
     return found
 
 
-def _crowded_spans(texts: DataFrame, crowded) -> DataFrame:
-    """What ``_settle`` finds, for the strings around crowded parts."""
-    strings = store(texts.mapInPandas(_crowded_strings(crowded), "rank long, doc_id long, start long"), "strings")
-    firsts = strings.groupBy("rank").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    firsts = broadcast_if_small(store(firsts.where("last > first").select("rank", "first"), "firsts"))
-    later = strings.join(firsts, "rank").where("doc_id > first")
+def _crowded_spans(strings: DataFrame) -> DataFrame:
+    """What ``_settle`` finds, for single strings: grouped by their ranks, and so counted before any shuffle."""
+    firsts = strings.groupBy("rank", "second").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = broadcast_if_small(store(firsts.where("last > first").drop("last"), "firsts"))
+    later = strings.join(firsts, ["rank", "second"]).where("doc_id > first")
     return later.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rank the strings of all runs dealt to this task at full length."""
+    """Rank the strings of all runs dealt to this task at full length; other rows pass."""
     runs, docs, starts = [], [], []
     for batch in batches:
         is_run = batch["run"].notna()
-        yield batch.loc[~is_run, ["doc_id", "start", "end"]]
+        yield batch.loc[~is_run, ["doc_id", "start", "end", "rank", "second"]]
         runs.extend(batch.loc[is_run, "run"])
         docs.append(batch.loc[is_run, "doc_id"].to_numpy())
         starts.append(batch.loc[is_run, "start"].to_numpy())
@@ -215,10 +247,10 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sizes = np.array([len(r) for r in runs])
         counts = sizes - LENGTH + 1
         windows = _ranges(np.cumsum(sizes) - sizes, counts)
-        ranks = prefix_ranks(np.frombuffer(b"".join(runs), dtype=np.uint8), LENGTH)[windows]
+        parts = prefix_ranks(np.frombuffer(b"".join(runs), dtype=np.uint8), PART)
         doc = np.repeat(np.concatenate(docs), counts)
-        seen = _seen_earlier(ranks, doc)
-        yield _spans(doc[seen], _ranges(np.concatenate(starts), counts)[seen])
+        seen = _seen_earlier(string_ranks(parts, windows), doc)
+        yield _spans(doc[seen], _ranges(np.concatenate(starts), counts)[seen]).assign(rank=0, second=0)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -226,16 +258,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and octet_length(text) >= 50").select(F.col("doc_id").cast("long"), "text")
     parts = texts.mapInPandas(_parts, "part long").groupBy("part").count().where("count > 1")
     parts = store(parts, "parts")
-    often = [r["part"] for r in parts.where(F.col("count") > CROWDED).select("part").toLocalIterator()]
+    often = parts.where(F.col("count") > CROWDED).orderBy(F.desc("count"), "part").limit(CROWDED_PARTS)
+    often = [r["part"] for r in often.select("part").toLocalIterator()]
     crowded = docs.sparkSession.sparkContext.broadcast(np.array(often, dtype=np.int64).view(np.uint64))
     listed = None
     if parts.count() <= LISTED_PARTS:
         packed = b"".join(r["packed"] for r in parts.select("part").mapInPandas(_packed, "packed binary").toLocalIterator())
         listed = docs.sparkSession.sparkContext.broadcast(np.sort(np.frombuffer(packed, dtype=np.uint32)))
-    found = texts.mapInPandas(_candidates(listed, crowded), "doc_id long, start long, end long, part long, run binary")
+    found = texts.mapInPandas(_candidates(listed, crowded), f"{STRINGS}, part long, run binary")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = found.repartition(partitions, "part").mapInPandas(_settle, "doc_id long, start long, end long")
-    return spans.unionByName(_crowded_spans(texts, crowded)) if often else spans
+    dealt = found.repartition(partitions, "part").mapInPandas(_settle, STRINGS)
+    if not often:
+        return dealt.select("doc_id", "start", "end")
+    dealt = store(dealt, "strings")
+    return dealt.where("end > 0").select("doc_id", "start", "end").unionByName(_crowded_spans(dealt.where("end = 0").drop("end")))
 
 
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -381,3 +381,10 @@ def test_empty_tables(spark, no_docs):
         page_text.extract_pages(pages),
     ):
         assert result.count() == 0
+
+
+def test_strings_that_share_a_first_rank_stay_apart():
+    first = np.array([5, 5, 5, 7, 5], dtype=np.uint64)
+    second = np.array([1, 2, 1, 1, 2], dtype=np.uint64)
+    seen = substring_dedup._seen_earlier((first, second), np.array([3, 1, 4, 9, 1]))
+    assert seen.tolist() == [False, False, True, False, False]
