@@ -10,9 +10,11 @@ falls back on its own best container.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import md5
 from html import unescape
 
 import pandas as pd
@@ -36,156 +38,236 @@ CONTAINERS = set("article body div main section td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that authors put around an article; they are kept whole.
 ARTICLES = set("article main".split())
-#: Classes, ids and roles of page furniture: one of the first words, alone or with others of both kinds.
-_THINGS = r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|recommend\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?"
-_PLACES = r"site|global|top|bottom|left|right|primary|secondary|main|area|bar|block|box|buttons?|container|form|inner|items?|links?|list|posts|articles|section|wrap|wrapper|\d+"
-FURNITURE = re.compile(rf"(?:^|\s)(?:(?:{_PLACES})[_-]+)*(?:{_THINGS})(?:[_-]+(?:{_THINGS}|{_PLACES}))*(?=$|\s)", re.I)
+#: Elements whose class, id or role says what they are for; text elements inside an article may be named anything.
+NAMED = set("div section ul ol dl table form span td li".split())
+#: Words that name page furniture, alone or inside a longer name, and beginnings that do so too.
+FURNITURE_WORDS = set(
+    "ad ads banner breadcrumb breadcrumbs consent contentinfo cookie cookies disqus footer form header modal nav notice notices popup recommended related replies reply respond search share sharing sidebar signup social subscribe subscription toolbar widget widgets".split()
+)
+FURNITURE_STEMS = re.compile(r"adsby|advert|comment|disqus|footer|menu|^nav|nav$|newsletter|promo|sidebar|sponsor")
+#: Words that name an article.  Beside "header" they say that it is the article's own; as a whole name they outweigh others.
+ARTICLE_WORDS = set("article content entry post story title".split())
+#: Beginnings of names that speak of an element's looks or surroundings.
+STATE = re.compile(r"^(?:has|is|js|no|with|without)[-_]")
 #: Readers' discussions, which may be longer than the article.
-DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|reply|respond)(?:$|[\s_-])", re.I)
+DISCUSSION = re.compile(r"comment|disqus|repl(?:y|ies)|respond")
 LEGAL_LINE = re.compile(r"(?:©|\(c\)|copyright\b).{0,200}$", re.I)
-
-_token = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_attribute = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+#: Elements that end where the next of their kind begins.
+ITEMS = set("li dt dd tr td th p".split())
+#: What may stand in a page's head; anything else ends it.
+HEAD_PARTS = set("head title base link meta style script noscript template".split())
+#: Paths beyond this length are replaced by a digest.
+LONGEST_PATH = 600
+
+# Tags as the HTML standard reads them.  No part gives back what it took, so reading is linear.
+_value = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>))"""
+_tag = re.compile(rf"""<(/?+)([a-zA-Z][^\s/>]*+)((?:[\s/]*+[^\s/>][^\s/>=]*+(?:{_value})?+)*+)[\s/]*+>""")
+_remark = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+(?:>|\Z)", re.S)
+_attribute = re.compile(rf"""([^\s/>][^\s/>=]*+)({_value})?+""")
 _letter = re.compile(r"\w")
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class Node:
+    """An element, with the range of the page's blocks that lie in it."""
+
     tag: str
     path: str
+    page: list[tuple[str, bool, bool, Node]]
     parent: Node | None = None
+    start: int = 0
+    end: int = 0
     #: Whether its text is left out for certain, and whether its marks speak for it.
     skipped: bool = False
     furniture: bool = False
     discussion: bool = False
     has_title: bool = False
+    in_article: bool = False
+    links: int = 0
+    #: Whether any text or heading stands in it outside of links.
+    plain: bool = False
     #: Running text inside, before furniture is left out; the rest only of what stays.
     held: int = 0
     text: int = 0
     own_text: int = 0
-    blocks: list[str] = field(default_factory=list)
+
+    @property
+    def blocks(self) -> list[str]:
+        return [text for text, _, _, leaf in self.page[self.start : self.end] if not leaf.skipped]
 
 
 @lru_cache(20_000)
-def _marks(attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's class for its path, and whether it is hidden, named as furniture, or as a discussion."""
-    found = {}
+def _marks(attributes: str) -> tuple[str, bool, bool, bool, bool]:
+    """An element's class for its path, and whether it is hidden, named as furniture, as a header, or as a discussion."""
+    found: dict[str, str] = {}
     for m in _attribute.finditer(attributes):
-        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+        value = (m[2] or "").lstrip(" \t\r\n\f=")
+        found.setdefault(m[1].lower(), value[1:-1] if value[:1] in ("'", '"') else value)
     hidden = (
         "hidden" in found
         or found.get("aria-hidden", "").strip().lower() == "true"
         or bool(re.search(r"(?i)(?:^|[;\s])display\s*:\s*none", found.get("style", "")))
     )
-    names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
+    names = " ".join(found.get(k, "") for k in ("class", "id", "role")).split()
+    # Camel case counts as separate words.
+    names = [re.sub(r"([a-z])([A-Z])", r"\1-\2", n).lower() for n in names if not STATE.match(n)]
+    words = [re.split(r"[-_\d]+", n) for n in names]
+    named = [ws for n, ws in zip(names, words) if FURNITURE_WORDS & set(ws) or FURNITURE_STEMS.search(n)]
+    header = bool(named) and all("header" in ws and not (FURNITURE_WORDS - {"header"}) & set(ws) for ws in named)
+    own = any(n in ARTICLE_WORDS for n in names) or header and any(ARTICLE_WORDS & set(ws) for ws in named)
     first = re.sub(r"\d+", "0", found.get("class", "").strip().lower()).split()
-    return ".".join(sorted(first)), hidden, bool(FURNITURE.search(names)), bool(DISCUSSION.search(names))
+    return ".".join(sorted(first)), hidden, bool(named) and not own, header, any(DISCUSSION.search(n) for n in names)
 
 
-def _fill(nodes: list[Node], blocks: list[tuple[str, bool, Node]]) -> list[Node]:
-    """Give each container its blocks of text, and return those outside of furniture.
+def _weigh(nodes: list[Node], blocks: list[tuple[str, bool, bool, Node]]) -> list[Node]:
+    """Add up what each element holds, and return the containers outside of furniture.
 
     What is marked as furniture or hidden stays if it holds most of the page's
-    running text, as wrappers of whole pages do.  A discussion has to hold the
-    page's title for that.
+    running text and its title, as wrappers of whole pages do; if the page has no
+    title, a discussion goes all the same.  Lists of nothing but links are furniture
+    without any mark.
     """
-    total = 0
-    for text, running, leaf in blocks:
-        total += len(text) if running else 0
-        node: Node | None = leaf
-        while node:
-            node.held += len(text) if running else 0
-            node.has_title |= leaf.tag == "h1"
-            node = node.parent
-    for node in nodes:  # parents come first
-        wraps = 2 * node.held > total and (node.has_title or not node.discussion)
-        node.skipped |= (node.parent is not None and node.parent.skipped) or (node.furniture and not wraps)
-    for text, running, leaf in blocks:
-        if not leaf.skipped:
-            node, inner = leaf, True
-            while node:
-                if node.tag in CONTAINERS:
-                    node.blocks.append(text)
-                    node.text += len(text) if running else 0
-                    node.own_text += len(text) if running and inner else 0
-                    inner = False
-                node = node.parent
+    for text, running, plain, leaf in blocks:
+        leaf.held += len(text) if running else 0
+        leaf.plain |= plain
+    for node in reversed(nodes):  # children come after their parents
+        node.has_title |= node.tag == "h1"
+        if node.parent:
+            node.parent.held += node.held
+            node.parent.plain |= node.plain
+            node.parent.has_title |= node.has_title
+            node.parent.links += node.links
+    certain = [n.skipped for n in nodes]
+    for titled in (nodes[0].has_title, False):
+        for node, skipped in zip(nodes, certain):
+            wraps = 2 * node.held > nodes[0].held and (node.has_title or not (titled or node.discussion))
+            menu = node.links > 1 and not node.plain and not node.in_article and node.tag in NAMED
+            node.skipped = skipped or (node.parent is not None and node.parent.skipped) or (node.furniture and not wraps) or menu
+        # If nothing is left, the title was that of the site, in its header.
+        if any(running and not leaf.skipped for _, running, _, leaf in blocks):
+            break
+    for text, running, _, leaf in blocks:
+        if running and not leaf.skipped:
+            leaf.text += len(text)
+            leaf.own_text += len(text)
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.text += node.text
+            # Own text belongs to the nearest container.
+            node.parent.own_text += 0 if node.tag in CONTAINERS else node.own_text
     return [n for n in nodes if n.tag in CONTAINERS and not n.skipped]
 
 
 def containers(html: str) -> list[Node]:
-    """The page's containers in order of their start, with the blocks of text inside each."""
-    root = Node("", "")
-    nodes, blocks, stack, piece = [], [], [root], []
-    linked, plain = 0, False
+    """The page's containers in order of their start, with the blocks of text inside each.
+
+    Every page has a body, whether or not it has the tag.  An unfinished tag or
+    comment at the end is no text.  Time grows in proportion to the page.
+    """
+    blocks: list[tuple[str, bool, bool, Node]] = []
+    root = Node("body", "/body", blocks)
+    nodes, stack, piece = [root], [root], []
+    opened: Counter[str] = Counter()
+    link, plain = 0, False  # depth of an open link, if any; whether the current block has text outside of links
 
     def add(text: str) -> None:
         nonlocal plain
-        piece.append(text)
-        plain = plain or not linked and bool(_letter.search(text))
+        if not stack[-1].skipped:
+            piece.append(text)
+            plain = plain or not link and bool(_letter.search(text))
 
     def flush() -> None:
         nonlocal plain
         if piece:
             text = " ".join(unescape("".join(piece)).split())
             piece.clear()
-            leaf = stack[-1]
-            if text and not leaf.skipped:
-                running = (plain or any(n.tag in HEADINGS for n in stack[-4:])) and not LEGAL_LINE.match(text)
-                blocks.append((text, running, leaf))
+            if text:
+                heading = any(opened[h] for h in HEADINGS)
+                blocks.append((text, (plain or heading) and not LEGAL_LINE.match(text), plain or heading, stack[-1]))
         plain = False
 
+    def close(tag: str) -> None:
+        nonlocal link
+        while True:
+            node = stack.pop()
+            node.end = len(blocks)
+            opened[node.tag] -= 1
+            if node.tag == tag:
+                break
+        link = link if link <= len(stack) else 0
+
     at, end = 0, len(html)
     while at < end:
-        m = _token.search(html, at)
-        if not m:
+        mark = html.find("<", at)
+        if mark < 0:
             add(html[at:])
             break
-        if m.start() > at:
-            add(html[at : m.start()])
-        at = m.end()
-        if not m[2]:
+        if mark > at:
+            add(html[at:mark])
+        after = html[mark + 1 : mark + 3]
+        if after[:1] in ("!", "?") or after[:1] == "/" and not ("a" <= after[1:].lower() <= "z"):
+            at = _remark.match(html, mark).end()
             continue
-        tag = m[2].lower()
-        if not m[1]:
-            if tag == "br":
-                piece.append(" ")
-                continue
-            if tag in BLOCKS or tag in SKIPPED or tag in ASIDES:
-                flush()
-            if tag in RAW:
-                close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                at = close.end() if close else end
-                continue
-            if tag in VOID:
-                continue
-            if tag in BLOCKS and any(n.tag == "p" for n in stack[-8:]):  # a block ends an open paragraph
-                while any(n.tag == "p" for n in stack[-8:]):
-                    stack.pop()
-            name, hidden, named, discussion = _marks(m[3])
-            parent = stack[-1]
-            in_path = tag != "html" and (tag in BLOCKS or tag in SKIPPED or tag in ASIDES)
-            path = f"{parent.path}/{tag}{'.' + name if name else ''}" if in_path else parent.path
-            node = Node(tag, path, parent, parent.skipped or tag in SKIPPED, discussion=discussion)
-            if tag not in ("body", "html") and tag not in ARTICLES:
-                # An article's own header holds its title.
-                heads = (tag == "header" or named) and "header" in (tag, name) and any(n.tag in ARTICLES for n in stack)
-                node.furniture = hidden or (tag in ASIDES or named) and not heads
-            stack.append(node)
-            nodes.append(node)
-            linked += tag == "a"
-        else:
-            if tag in BLOCKS or tag in SKIPPED or tag in ASIDES:
+        if not after or not (after[0] == "/" or "a" <= after[0].lower() <= "z"):
+            add("<")
+            at = mark + 1
+            continue
+        m = _tag.match(html, mark)
+        if not m:
+            break
+        at, tag = m.end(), m[2].lower()
+        block = tag in BLOCKS or tag in ASIDES or tag in SKIPPED
+        if m[1]:
+            if block:
                 flush()
-            if any(n.tag == tag for n in stack):
-                while stack[-1].tag != tag:
-                    linked -= stack.pop().tag == "a"
-                linked -= stack.pop().tag == "a"
+            if tag == "a":
+                link = 0
+            elif opened[tag]:
+                close(tag)
+            continue
+        if tag == "br":
+            add(" ")
+            continue
+        if opened["head"] and tag not in HEAD_PARTS:
+            flush()
+            close("head")
+        if block:
+            flush()
+        if tag in RAW:
+            raw_end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*+>", re.I).search(html, at)
+            at = raw_end.end() if raw_end else end
+            continue
+        if tag == "a":
+            link = len(stack)
+            stack[-1].links += 1
+            continue
+        if tag in VOID or tag in ("html", "body"):
+            continue
+        name, hidden, named, header, discussion = _marks(m[3])
+        if not block and not hidden:
+            continue
+        if block and opened["p"]:  # a block ends an open paragraph
+            close("p")
+        if tag in ITEMS and stack[-1].tag == tag:
+            close(tag)
+        parent = stack[-1]
+        path = f"{parent.path}/{tag}{'.' + name if name else ''}" if block else parent.path
+        if len(path) > LONGEST_PATH:
+            path = md5(path.encode("utf-8", "surrogatepass")).hexdigest()
+        in_article = parent.in_article or tag in ARTICLES
+        node = Node(tag, path, blocks, parent, len(blocks), skipped=parent.skipped or tag in SKIPPED or hidden and not block, in_article=in_article)
+        if tag not in ARTICLES:
+            # An article's own header holds its title.
+            heads = in_article and (tag == "header" or header)
+            node.furniture = hidden or (tag in ASIDES or named and tag in NAMED) and not heads
+            node.discussion = discussion
+        stack.append(node)
+        nodes.append(node)
+        opened[tag] += 1
     flush()
-    found = _fill(nodes, blocks)
-    if not found and blocks:
-        return containers(f"<body>{html}</body>") if not html.startswith("<body>") else []
-    return found
+    for node in stack:
+        node.end = len(blocks)
+    return _weigh(nodes, blocks)
 
 
 def best_container(nodes: list[Node]) -> Node | None:
@@ -215,7 +297,7 @@ def _with_lead(node: Node) -> Node:
 def page_text(html: str | None, path: str | None) -> str:
     """Blocks under ``path`` in page order; under the page's own best container if it has no such path."""
     nodes = containers(html or "")
-    chosen = list({id(n): n for n in (_with_lead(n) for n in nodes if n.path == path and n.blocks)}.values())
+    chosen = list({id(n): n for n in (_with_lead(n) for n in nodes if n.path == path and n.end > n.start)}.values())
     if not chosen:
         best = best_container(nodes)
         chosen = [best] if best else []
