@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions import presets as P
@@ -11,7 +11,7 @@ from cohortkit.plans.jobs import cleaned_rows
 from cohortkit.sources import tables
 from cohortkit.sources.catalog import write_table
 from cohortkit.sources.keyed_table import HashPartitionedTable
-from cohortkit.workspace import new_run_dir
+from cohortkit.workspace import new_run_dir, shared_root
 
 
 def read_case_table(spark: SparkSession, name: str = P.TABLE_NAME) -> DataFrame:
@@ -79,15 +79,42 @@ def merge_case_revisions(table: HashPartitionedTable, revisions: DataFrame, fold
     table.merge(classified.filter(F.col("reason").isNull()), V.merge_revisions, "revisions")
 
 
+def _row_mark(df: DataFrame, seed: int = 1) -> Column:
+    """A hash of all columns, with a flag for each null, as hashes skip nulls."""
+    return F.xxhash64(F.lit(seed), *[v for c in df.columns for v in (F.isnull(c), F.col(c))])
+
+
+def _content_name(df: DataFrame) -> str:
+    """A name that stands for the rows, in any order."""
+    sums = [F.sum(_row_mark(df, seed).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return df.agg(F.md5(F.concat_ws(" ", F.count("*").cast("string"), *sums))).first()[0]
+
+
 def apply_case_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge valid revisions into the current case table in place; set invalid ones aside.
+    """Merge new valid revisions into the stored table of current cases, in place; set invalid ones aside.
 
-    The ``current_cases`` table starts as each record's latest delivery and
-    is stored in hash buckets of ``record_id``; the merge rewrites only the
-    buckets that the revisions touch.  Running the merge again changes nothing.
+    The table starts as each record's latest delivery and is stored in hash buckets
+    of ``record_id``; a merge rewrites only the buckets that the revisions touch.
+    Marks of the revisions merged so far are stored beside it, so later calls merge
+    only new ones.  The table is made anew if the case records have changed or a
+    merged revision is gone.  Stopping at any point and running again is safe.
     """
+    cases = tables.case_records(spark, data_dir)
+    revisions = tables.case_revisions(spark, data_dir)
+    marked = revisions.withColumn("mark", _row_mark(revisions))
     run = new_run_dir(spark, "apply_case_revisions")
-    table = HashPartitionedTable(spark, "current_cases", f"{run}/current_cases", "record_id")
-    table.create(V.current_cases(tables.case_records(spark, data_dir)))
-    merge_case_revisions(table, tables.case_revisions(spark, data_dir), run)
+    used = cases.select("record_id", "patientid", "received_at", *V.REVISED_FIELDS)
+    home = f"{shared_root(spark)}/cohortkit/current_cases/{_content_name(used)}"
+    table = HashPartitionedTable(spark, "current_cases", home, "record_id")
+    seen = spark.read.schema("mark bigint")
+    if table.exists() and seen.parquet(f"{home}/seen").join(marked, "mark", "left_anti").isEmpty():
+        table.attach()
+    else:
+        spark.createDataFrame([], "mark bigint").write.mode("overwrite").parquet(f"{home}/seen")
+        table.create(V.current_cases(cases))
+    marked.join(seen.parquet(f"{home}/seen"), "mark", "left_anti").write.parquet(f"{run}/new_revisions")
+    new = spark.read.parquet(f"{run}/new_revisions")
+    if not new.isEmpty():
+        merge_case_revisions(table, new.drop("mark"), run)
+        new.select("mark").write.mode("append").parquet(f"{home}/seen")
     return V.live_rows(table.read())

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cohortkit.operators import revisions as V
+from cohortkit.plans import tablejobs
 
 T0 = dt.datetime(2021, 1, 1)
 
@@ -88,3 +89,21 @@ def test_history_versions_and_intervals(spark):
     rec1 = [(r["version"], r["revision_id"]) for r in hist if r["record_id"] == 1]
     assert rec1 == [(0, None), (1, 10), (2, 11)]
     assert all(r["record_id"] != 3 for r in hist)
+
+
+def test_later_calls_merge_only_new_revisions(spark, tmp_path, monkeypatch):
+    """Equal results whether revisions come at once, in two calls, or are taken back."""
+    spark.createDataFrame(CASES, CASE_SCHEMA).write.parquet(f"{tmp_path}/case_records.parquet")
+    merged = []
+    merge = tablejobs.merge_case_revisions
+    monkeypatch.setattr(tablejobs, "merge_case_revisions", lambda table, new, folder: (merged.append(new.count()), merge(table, new, folder)))
+
+    def apply(revisions):
+        spark.createDataFrame(revisions, REV_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/case_revisions.parquet")
+        return sorted(map(tuple, tablejobs.apply_case_revisions(spark, str(tmp_path)).collect()), key=repr)
+
+    first = apply(REVS[:2])
+    assert apply(REVS[:2]) == first and merged == [2]
+    whole = apply(REVS)
+    assert merged == [2, len(REVS) - 2]
+    assert apply(REVS[:2]) == first and apply(REVS[::-1]) == whole
