@@ -105,5 +105,5 @@ def test_later_calls_merge_only_new_revisions(spark, tmp_path, monkeypatch):
     first = apply(REVS[:2])
     assert apply(REVS[:2]) == first and merged == [2]
     whole = apply(REVS)
-    assert merged == [2, len(REVS) - 2]
+    assert merged == [2, sum(r not in REVS[:2] for r in REVS)]
     assert apply(REVS[:2]) == first and apply(REVS[::-1]) == whole
