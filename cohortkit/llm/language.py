@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -27,8 +27,10 @@ TRAIN_DOCUMENTS = 2000
 EM_ROUNDS = 3
 #: Count added to every piece, so that none is impossible.
 SMOOTHING = 0.05
-#: Longer words are scored in parts of this many bytes, as their likelihood would round to zero.
-PART_BYTES = 60
+#: The likelihoods of longer words would round to zero, so their logarithms are added up instead.
+PLAIN_BYTES = 60
+#: Bytes of such words that are worked through together, unless one word has more.
+LONG_BYTES = 200_000
 #: Words whose likelihoods a worker remembers before it starts afresh.
 REMEMBERED = 250_000
 #: New words that are scored together.
@@ -58,69 +60,78 @@ class PieceMatcher:
                 self.automaton.add_word(piece.decode("latin-1"), k)
         self.automaton.make_automaton()
 
-    def matches(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(start, end, piece) of every match in the parts joined by line ends, which no piece holds."""
-        joined = b"\n".join(parts).decode("latin-1")
+    def matches(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, end, piece) of every match in the words joined by line ends, which no piece holds."""
+        joined = b"\n".join(words).decode("latin-1")
         last, piece = np.fromiter(chain.from_iterable(self.automaton.iter(joined)), np.int64).reshape(-1, 2).T
         return last + 1 - self.sizes[piece], last + 1, piece
 
 
-def parts_of(word: bytes) -> list[bytes]:
-    """A word after its space, in parts short enough to score."""
-    spaced = b" " + word
-    return [spaced[i : i + PART_BYTES] for i in range(0, len(spaced), PART_BYTES)]
-
-
 @cache
 def _matcher(rank_file: bytes) -> PieceMatcher:
     return PieceMatcher(vocabulary_pieces(rank_file))
 
 
+def lots_of(words: list[bytes]) -> Iterator[tuple[np.ndarray, bool]]:
+    """Places of words to work through together, and whether they are long."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    short = np.flatnonzero(sizes < PLAIN_BYTES)
+    if len(short):
+        yield short, False
+    long = np.flatnonzero(sizes >= PLAIN_BYTES)
+    lots = np.cumsum(sizes[long]) // LONG_BYTES
+    for lot in np.unique(lots):
+        yield long[lots == lot], True
+
+
 class Segmentations:
-    """All ways to cut some words into pieces, worked through for all words at once."""
+    """All ways to cut some words, each after a space, into pieces, worked through for all words at once.
+
+    With ``logs``, weights and sums are logarithms.
+    """
 
-    def __init__(self, matcher: PieceMatcher, words: list[bytes]):
-        parts = [parts_of(word) for word in words]
-        flat = [part for some in parts for part in some]
-        sizes = np.fromiter(map(len, flat), np.int64, len(flat))
-        n_parts = np.fromiter(map(len, parts), np.int64, len(parts))
+    def __init__(self, matcher: PieceMatcher, words: list[bytes], logs: bool = False):
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         self.size = int((sizes + 1).sum())
         self.begins = np.cumsum(sizes + 1) - sizes - 1
         self.finals = self.begins + sizes
-        self.first_parts = np.cumsum(n_parts) - n_parts
-        self.start, self.end, self.piece = matcher.matches(flat)
-        self.part = np.searchsorted(self.begins, self.start, side="right") - 1
-        self.word = np.repeat(np.arange(len(words)), n_parts)[self.part]
+        self.start, self.end, self.piece = matcher.matches([b" " + word for word in words])
+        self.word = np.searchsorted(self.begins, self.start, side="right") - 1
+        self.add, self.join, self.never, self.always = (np.logaddexp, np.add, -np.inf, 0.0) if logs else (np.add, np.multiply, 0.0, 1.0)
 
     def ahead(self, weights: np.ndarray) -> np.ndarray:
-        """Per position, the summed probability of the segmentations from its part's begin up to it."""
-        return self._sums(self.begins, self.start, self.end, self.end - self.begins[self.part], weights)
+        """Per position, the summed probability of the segmentations from its word's begin up to it."""
+        return self._sums(self.begins, self.start, self.end, self.end - self.begins[self.word], weights)
 
     def behind(self, weights: np.ndarray) -> np.ndarray:
-        """The same from each position to its part's end."""
-        return self._sums(self.finals, self.end, self.start, self.finals[self.part] - self.start, weights)
+        """The same from each position to its word's end."""
+        return self._sums(self.finals, self.end, self.start, self.finals[self.word] - self.start, weights)
 
     def _sums(self, seeds, source, target, step, weights) -> np.ndarray:
-        """Add ``weights`` times the source's sum to each match's target, nearest targets first."""
+        """Add the source's sum, weighted, to each match's target, nearest targets first."""
         order = np.lexsort((target, step))
         source, target, weights = source[order], target[order], weights[order]
-        sums = np.zeros((self.size, weights.shape[1]))
-        sums[seeds] = 1.0
-        limits = np.searchsorted(step[order], np.arange(1, PART_BYTES + 2))
-        for low, high in zip(limits[:-1], limits[1:]):
-            if low < high:
-                firsts = np.flatnonzero(np.diff(target[low:high], prepend=-1))
-                sums[target[low:high][firsts]] = np.add.reduceat(sums[source[low:high]] * weights[low:high], firsts)
+        sums = np.full((self.size, weights.shape[1]), self.never)
+        sums[seeds] = self.always
+        limits = np.append(np.flatnonzero(np.diff(step[order], prepend=-1)), len(order))
+        for low, high in pairwise(limits):
+            firsts = np.flatnonzero(np.diff(target[low:high], prepend=-1))
+            sums[target[low:high][firsts]] = self.add.reduceat(self.join(sums[source[low:high]], weights[low:high]), firsts)
         return sums
 
 
 def expected_counts(matcher: PieceMatcher, words: list[bytes], times: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     """How often each piece occurs in ``words``, averaged over segmentations; word i counts ``times[i]`` times."""
-    cuts = Segmentations(matcher, words)
-    weights = probabilities[cuts.piece, None]
-    ahead, behind = cuts.ahead(weights)[:, 0], cuts.behind(weights)[:, 0]
-    shares = ahead[cuts.start] * weights[:, 0] * behind[cuts.end] / ahead[cuts.finals[cuts.part]]
-    return np.bincount(cuts.piece, shares * times[cuts.word], minlength=len(probabilities))
+    total = np.zeros(len(probabilities))
+    for places, long in lots_of(words):
+        cuts = Segmentations(matcher, [words[i] for i in places], long)
+        weights = probabilities[cuts.piece, None]
+        weights = np.log(weights) if long else weights
+        ahead, behind = cuts.ahead(weights)[:, 0], cuts.behind(weights)[:, 0]
+        through, whole = cuts.join(cuts.join(ahead[cuts.start], weights[:, 0]), behind[cuts.end]), ahead[cuts.finals[cuts.word]]
+        shares = np.exp(through - whole) if long else through / whole
+        total += np.bincount(cuts.piece, shares * times[places][cuts.word], minlength=len(probabilities))
+    return total
 
 
 def word_log_likelihoods(matcher: PieceMatcher, words: list[bytes], tables: np.ndarray) -> np.ndarray:
@@ -128,8 +139,12 @@ def word_log_likelihoods(matcher: PieceMatcher, words: list[bytes], tables: np.n
 
     ``tables`` has a row per piece.
     """
-    cuts = Segmentations(matcher, words)
-    return np.add.reduceat(np.log(cuts.ahead(tables[cuts.piece])[cuts.finals]), cuts.first_parts)
+    out = np.zeros((len(words), tables.shape[1]))
+    for places, long in lots_of(words):
+        cuts = Segmentations(matcher, [words[i] for i in places], long)
+        weights = tables[cuts.piece]
+        out[places] = cuts.ahead(np.log(weights))[cuts.finals] if long else np.log(cuts.ahead(weights)[cuts.finals])
+    return out
 
 
 def learn_piece_probabilities(labelled: DataFrame, rank_file: bytes) -> tuple[list[str], np.ndarray]:

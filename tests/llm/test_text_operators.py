@@ -234,13 +234,26 @@ def test_forward_pass_sums_all_segmentations():
     p = [0.1, 0.2, 0.1, 0.3, 0.2, 0.1]
     total = p[0] * p[1] * p[2] + p[3] * p[2] + p[0] * p[4] + p[5]
     got = language.word_log_likelihoods(matcher, [b"ab", b"b" * 100, b"ab"], np.array([p, p]).T)
-    # A long word is scored in parts: here a space and 59 letters, then 41 letters.
     assert got == pytest.approx(np.log([[total] * 2, [p[0] * p[2] ** 100] * 2, [total] * 2]))
     counts = language.expected_counts(matcher, [b"ab", b"b"], np.array([3, 2]), np.array(p))
     assert counts[5] == pytest.approx(3 * p[5] / total)
     assert counts[0] == pytest.approx(3 * (p[0] * p[1] * p[2] + p[0] * p[4]) / total + 2)
 
 
+@pytest.mark.parametrize("size", [58, 59, 60, 61, 700, 5000])
+def test_words_of_any_length_are_summed_whole(size):
+    """Against a plain recursion in logarithms, for random letters without a space."""
+    pieces = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b" a": 0.1, b"ab": 0.2, b"bba": 0.2, b"abab": 0.1}
+    matcher, p = language.PieceMatcher(list(pieces)), np.array(list(pieces.values()))
+    word = bytes(random.Random(size).choices(b"ab", k=size))
+    text, sums = b" " + word, [0.0]
+    for end in range(1, size + 2):
+        sums.append(np.logaddexp.reduce([sums[end - len(x)] + np.log(w) for x, w in pieces.items() if text[:end].endswith(x)]))
+    assert language.word_log_likelihoods(matcher, [b"ab", word], p[:, None])[1, 0] == pytest.approx(sums[-1])
+    counts = language.expected_counts(matcher, [word], np.array([1]), p)
+    assert sum(n * len(x) for n, x in zip(counts, pieces)) == pytest.approx(size + 1)
+
+
 PAGE = """<html><head><title>T</title><script>if (a < b) "</div>"</script></head><body><header>Site</header>
 <div class="menu-1"><a href=/>Home</a><a href=/x>More</a></div>
 <div class="post-{n}"><h2>Title &amp; more</h2><p>First   part<br>goes on {n}.<p>Second <b>part</b> with enough words to count.
