@@ -62,14 +62,19 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def without_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``key`` is in the one column of ``dropped``.
 
     Only the keys to drop are stored and joined, as they are usually few.  Rows
     with a null key stay.
     """
-    name = "_dropped"
-    while name in docs.columns:
-        name += "_"
+    name = unused_name(docs, "dropped")
     keys = store(dropped.distinct().toDF(name), "dropped")
     return docs.join(broadcast_if_small(keys), key == F.col(name), "left_anti")

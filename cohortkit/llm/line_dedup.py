@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import broadcast_if_small, positions, read_table, store
+from cohortkit.llm.common import broadcast_if_small, positions, read_table, store, unused_name
 
 WINDOW = 3
 BLANKS = " \t\x0b\x0c\r"
@@ -61,17 +61,21 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     wholly repeated keeps its row, with empty text.
     """
     removed = broadcast_if_small(store(repeated_line_positions(docs.select("doc_id", "text")), "removed"))
+    # Columns of their own, so that each text is split once.
+    lines, cut, left = (unused_name(docs, name) for name in ("lines", "cut", "left"))
     joined = docs.join(removed, docs["doc_id"] == removed["doc_id"], "left")
-    lines, cut = F.split(docs["text"], "\n"), removed["removed"]
-    left = F.transform(F.array_except(positions(0, F.size(lines) - 1), cut), lambda i: F.get(lines, i))
-    filled = lambda parts: F.coalesce(F.size(F.filter(parts, _filled)), F.lit(0)).cast("long")
-    changed = {
-        "n_lines": filled(lines),
-        "n_removed": F.when(cut.isNull(), F.lit(0)).otherwise(filled(lines) - filled(left)).cast("long"),
-        "text": F.when(cut.isNull(), docs["text"]).otherwise(F.array_join(left, "\n")),
-    }
-    names = [*docs.columns, *[c for c in ("n_lines", "n_removed") if c not in docs.columns]]
-    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in names])
+    split = joined.select(*[docs[c] for c in docs.columns], F.split(docs["text"], "\n").alias(lines), removed["removed"].alias(cut))
+    others = F.array_except(positions(0, F.size(lines) - 1), F.col(cut))
+    split = split.withColumn(left, F.when(F.col(cut).isNotNull(), F.transform(others, lambda i: F.get(lines, i))))
+    filled = F.coalesce(F.size(F.filter(lines, _filled)), F.lit(0)).cast("long")
+    is_cut = F.col(left).isNotNull()
+    return split.withColumns(
+        {
+            "n_lines": filled,
+            "n_removed": F.when(is_cut, filled - F.size(F.filter(left, _filled))).otherwise(F.lit(0)).cast("long"),
+            "text": F.when(is_cut, F.array_join(left, "\n")).otherwise(F.col("text")),
+        }
+    ).drop(lines, cut, left)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
