@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import datasets, jobs, pipelines, tablejobs
+from cohortkit.plans import datasets, jobs, pipelines, studies, tablejobs
 from cohortkit.plans.reference_sql import reference_sql_catalog
 from tests.rowcompare import diff, duckdb_rows
 
 CATALOG = reference_sql_catalog()
-MODULES = (jobs, tablejobs, pipelines, datasets)
+MODULES = (jobs, tablejobs, pipelines, datasets, studies)
 
 
 def _job(name):
