@@ -103,13 +103,25 @@ def apply_scalar(
     return df.withColumn(out or col, udf(F.col(col)))
 
 
+def with_sub_groups(df: DataFrame, by: Sequence[str], rows_each: int, out: str) -> DataFrame:
+    """Number the rows' sub-groups of about ``rows_each`` rows within each ``by`` group, from 0.
+
+    Group sizes are counted first, and only those of groups that need splitting are joined back.
+    """
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_each)
+    parts = sizes.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.ceil(F.col("_n") / rows_each).alias("_parts"))
+    joined = df.join(parts, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in by], "left")
+    number = F.coalesce(F.pmod(F.xxhash64(*df.columns), F.col("_parts")), F.lit(0))
+    return joined.select(*df.columns, number.alias(out))
+
+
 def apply_grouped(
     df: DataFrame,
     by: Sequence[str],
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
     pre_reduce: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-    salt_buckets: int = 64,
+    sub_group_rows: int = 100_000,
     drop_null_keys: bool = True,
 ) -> DataFrame:
     """Apply a user's frame-to-frame function per group and union the results.
@@ -118,14 +130,14 @@ def apply_grouped(
     worker.  When the function only keeps a bounded part of its input (a
     top-k, a sample, an aggregate) pass ``pre_reduce``: a frame-to-frame
     function with the input's schema such that ``fn(concat(pre_reduce(part)
-    for part in parts)) == fn(group)``.  It then runs first on salted
-    sub-groups, and ``fn`` sees only their reduced union.
+    for part in parts)) == fn(group)``.  It then runs first on sub-groups of
+    about ``sub_group_rows`` rows, and ``fn`` sees only their reduced union.
     """
     by = list(by)
     if drop_null_keys:
         df = df.filter(F.col(by[0]).isNotNull()) if len(by) == 1 else df.na.drop(subset=by)
     if pre_reduce is not None:
-        salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
+        salted = with_sub_groups(df, by, sub_group_rows, "_salt")
         reduce_schema = salted.schema
 
         def _partial(pdf: pd.DataFrame) -> pd.DataFrame:

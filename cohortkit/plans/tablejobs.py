@@ -57,11 +57,13 @@ def covid_cohort_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sex_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (sex, view) of the published table.
 
-    The table is bucketed on exactly these columns, so the aggregation reads
-    each bucket in one task and needs no shuffle of the rows.
+    Files hold few pairs each, as the table is bucketed on these columns.  They are counted in
+    as many tasks as their size asks for, not one per bucket, and only the counts are shuffled.
     """
-    table = publish_case_table(spark, data_dir)
-    return table.groupBy("sex", "view").agg(F.count(F.lit(1)).alias("n_rows"))
+    run = new_run_dir(spark, "publish_case_table")
+    publish_cleaned_table(spark, cleaned_rows(spark, data_dir), run)
+    files = spark.read.parquet(f"{run}/{P.TABLE_NAME}")
+    return files.groupBy("sex", "view").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def merge_case_revisions(table: HashPartitionedTable, revisions: DataFrame, folder: str) -> None:

@@ -41,9 +41,10 @@ def test_cohort_from_table_prunes_partitions(spark, small_dir):
     assert "COVID-19" in plan
 
 
-def test_bucket_columns_group_without_shuffle(spark, small_dir):
-    plan = _final_plan(tablejobs.sex_view_counts(spark, small_dir))
-    assert "Exchange" not in plan
+def test_bucketed_table_is_counted_before_the_shuffle(spark, small_dir):
+    plan = _final_plan(tablejobs.sex_view_counts(spark, small_dir)).split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "Bucketed: true" not in plan
+    assert "partial_count" in plan[plan.index("Exchange") :]
 
 
 def test_image_bytes_are_hashed_before_the_join(spark, small_dir):

@@ -81,7 +81,7 @@ def test_apply_grouped_pre_reduced_equals_plain(spark):
     df = spark.createDataFrame(rows, "rid long, grp string, age double")
     schema = "grp string, rid long, rank long"
     plain = R.apply_grouped(df, ["grp"], _rank_three, schema).collect()
-    salted = R.apply_grouped(df, ["grp"], _rank_three, schema, pre_reduce=_keep_three, salt_buckets=16).collect()
+    salted = R.apply_grouped(df, ["grp"], _rank_three, schema, pre_reduce=_keep_three, sub_group_rows=5).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, salted))
     assert len(plain) == 3 * 4
 
@@ -90,3 +90,12 @@ def test_apply_scalar_sees_nulls(spark):
     df = spark.createDataFrame([("a",), (None,)], "x string")
     out = R.apply_scalar(df, "x", lambda v: "null" if v is None else v.upper(), "string", out="y").collect()
     assert sorted((r["x"] or "", r["y"]) for r in out) == [("", "null"), ("a", "A")]
+
+
+def test_sub_groups_follow_the_size_of_their_group(spark):
+    groups = {"small": 50, "large": 1000, "larger": 10_000, None: 1000}
+    rows = spark.createDataFrame([(g, i) for g, n in groups.items() for i in range(n)], "g string, i int")
+    split = R.with_sub_groups(rows, ["g"], 100, "part")
+    assert split.count() == sum(groups.values())
+    found = {r["g"]: r["parts"] for r in split.groupBy("g").agg(F.count_distinct("part").alias("parts")).collect()}
+    assert found == {"small": 1, "large": 10, "larger": 100, None: 10}
