@@ -27,9 +27,13 @@ SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 FRAME_MAGIC = 0xFD2FB528
 ZSTD_DICTIONARY_MAGIC = 0xEC30A437
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
-#: Pages that the dictionary is trained on, and its size.
+#: Pages that the dictionary is trained on, what is read of each, and its size.
 SAMPLE_PAGES = 400
+SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 64 * 1024
+#: An archive is closed at this many frames, or at this size, as readers hold it whole.
+ARCHIVE_FRAMES = 20_000
+ARCHIVE_BYTES = 128_000_000
 #: Shorter payloads are never replaced by a reference to an equal one.
 MIN_REVISIT_BYTES = 1000
 
@@ -40,7 +44,8 @@ class DamagedArchive(ValueError):
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a small sample of ``html``; empty if there is too little to train on."""
-    sample = [(r["html"] or "").encode()[:20_000] for r in pages.where(F.length("html") > 0).select("html").limit(SAMPLE_PAGES).collect()]
+    start = F.substring("html", 1, SAMPLE_CHARS).alias("start")
+    sample = [r["start"].encode() for r in pages.where(F.length("html") > 0).select(start).limit(SAMPLE_PAGES).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes() if len(sample) >= 20 else b""
     except zstandard.ZstdError:
@@ -123,42 +128,56 @@ def read_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             raise DamagedArchive(f"no frame begins with {magic:#x}")
 
 
-def _compressed(dictionary: bytes):
+def _compressed(dictionary: bytes, max_frames: int, max_bytes: int):
+    """Frames of consecutive archives, each of exactly ``max_frames`` but for a task's last one.
+
+    An archive that reaches ``max_bytes`` earlier is filled up with empty frames.
+    """
+    lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary if dictionary else SEPARATOR
+
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         encoder = zstandard.ZstdCompressor(level=3, dict_data=known)
-        if dictionary:
-            yield pd.DataFrame({"frame": [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]})
+        n = size = 0
         for batch in batches:
             out = []
             for page_id, url, html, digest, refers in zip(*[batch[c] for c in ("page_id", "url", "html", "digest", "refers_to")]):
+                if size >= max_bytes:
+                    out += [SEPARATOR] * (max_frames - n)
+                    n = max_frames
+                if n in (0, max_frames):
+                    out.append(lead)
+                    n, size = 1, len(lead)
                 refers_to = None if pd.isna(refers) else int(refers)
                 out.append(encoder.compress(record_bytes(page_id, url, (html or "").encode("utf-8"), digest, refers_to)))
+                n, size = n + 1, size + len(out[-1])
             yield pd.DataFrame({"frame": out})
 
     return frames
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, max_frames: int = ARCHIVE_FRAMES, max_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record per row of ``pages`` (page_id, url, html) as archives under ``path``.
 
     Null html is an empty payload.  Of rows with equal payloads of at least
     MIN_REVISIT_BYTES, that with the largest page_id becomes a response and the
-    others revisit it.  Each task writes one archive, which a reader holds in
-    memory, so tasks should have some hundred MB at most.  Rows without a page_id are left out, as a record needs
-    an id; rows that repeat a page_id are written as often as they come.
+    others revisit it.  Tasks begin a new archive after ``max_frames`` frames or
+    ``max_bytes``.  Rows without a page_id are left out, as a record needs an id;
+    rows that repeat a page_id are written as often as they come.
     """
     rows = pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     digests = rows.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("size"))
     digests = store(digests.where(F.col("size") >= MIN_REVISIT_BYTES).drop("size"), "digests")
     newest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("oldest"))
     repeated = newest.where("oldest < refers_to").drop("oldest")
-    revisits = digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
     marked = rows.withColumn("digest", F.sha1("html")).join(
-        broadcast_if_small(store(revisits, "revisits")), "page_id", "left"
+        broadcast_if_small(store(revisits, "revisits")), ["page_id", "digest"], "left"
     )
-    frames = marked.mapInPandas(_compressed(train_dictionary(pages)), "frame binary")
-    frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR.decode("ascii")).text(path)
+    frames = marked.mapInPandas(_compressed(train_dictionary(pages), max_frames, max_bytes), "frame binary")
+    writer = frames.select(F.col("frame").cast("string").alias("value")).write
+    # Spark starts a new file just where the frames of a new archive begin.
+    writer.option("maxRecordsPerFile", max_frames).option("lineSep", SEPARATOR.decode("ascii")).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
