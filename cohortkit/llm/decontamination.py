@@ -56,10 +56,11 @@ def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*[words[i:] for i in range(SHINGLE_WORDS)]))
 
 
-def _share_in(part: list[bytes], shingles: set, known: set[bytes]) -> float:
-    """Share of a part's shingles that a passage has; of its words, if it is shorter than a shingle."""
-    own = _shingles(part)
-    return len(own & shingles) / len(own) if own else sum(w in known for w in part) / len(part)
+def _overlaps(part: list[bytes], shingles: set, passage: list[bytes]) -> bool:
+    """Whether a passage has a shingle of the part, or all of it in a row if it is shorter than a shingle."""
+    if len(part) >= SHINGLE_WORDS:
+        return not _shingles(part).isdisjoint(shingles)
+    return tuple(part) in zip(*[passage[i:] for i in range(len(part))])
 
 
 class ItemIndex:
@@ -158,11 +159,11 @@ class ItemIndex:
             candidates = self.search(np.unique(inside).tolist())
             if candidates:
                 passage = words[first : first + 2 * step]
-                shingles, known = _shingles(passage), set(passage)
+                shingles = _shingles(passage)
                 for n in candidates:
                     _, own, parts = self.items[n]
                     share = len(own & shingles) / len(own)
-                    if share >= MIN_OVERLAP and all(_share_in(p, shingles, known) > 0 for p in parts):
+                    if share >= MIN_OVERLAP and all(_overlaps(p, shingles, passage) for p in parts):
                         out[n] = max(out[n], share)
         return out
 

@@ -172,6 +172,14 @@ def test_benchmark_leaks(spark, docs, texts):
     assert left == {None, *range(len(texts))}
 
 
+def test_short_answers_must_stand_as_a_whole(spark):
+    question = prose(40) + "? "
+    bench = spark.createDataFrame([(1, question + "In the year 1912.")], "item_id long, text string")
+    texts = {1: question + "in the YEAR, 1912", 2: question + "In the summer of 1912.", 3: question + prose(30), 4: "In the year 1912."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert [r["doc_id"] for r in decontamination.find_leaks(docs, bench).collect()] == [1]
+
+
 def test_block_max_search_finds_what_exhaustive_scoring_finds():
     index = decontamination.ItemIndex([(k, prose(random.randrange(6, 40))) for k in range(90)])
     for _ in range(60):
@@ -313,6 +321,19 @@ def test_archives(spark, tmp_path):
     assert bytes(got[2]["payload"]).decode() == long and got[5]["payload_bytes"] == 0
 
 
+@pytest.mark.parametrize("limits", [(20, 10**9), (1000, 3000)])
+def test_archives_end_at_their_limits(spark, tmp_path, limits):
+    """Invented pages in one task; each archive can be read alone."""
+    rows = [(i, f"u{i}", f"page {i} " + prose(20)) for i in range(300)] + [(7, "again", "z" * 1000), (400, "u", "z" * 1000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "a"), *limits)
+    files = [p.read_bytes() for p in (tmp_path / "a").glob("part-*")]
+    found = [(h["warc-target-uri"], h["warc-type"], block.decode()) for f in files for h, block in warc.read_archive(f)]
+    assert len(files) > 10 and max(map(len, files)) < 100_000
+    kinds = {"again": "revisit"}
+    assert sorted(found) == sorted((u, kinds.get(u, "response"), "" if u in kinds else html) for _, u, html in rows)
+
+
 def test_damaged_archives_are_refused():
     import struct
 
