@@ -4,9 +4,8 @@
     python -m cohortkit covid_stats /data/cases
     python -m cohortkit report_tables /data/cases --checkpoint-dir hdfs:///shared/ckpt --out /data/out/report
 
-A job is any function of ``(spark, data_dir)`` in ``cohortkit.plans.jobs``,
-``tablejobs`` or ``pipelines``.  Its result is shown, or written as Parquet
-with ``--out``.
+A job is any function of ``(spark, data_dir)`` in the job modules of
+``cohortkit.plans``.  Its result is shown, or written as Parquet with ``--out``.
 """
 
 from __future__ import annotations
@@ -15,12 +14,12 @@ import argparse
 import inspect
 import sys
 
-from cohortkit.plans import jobs, pipelines, tablejobs
+from cohortkit.plans import datasets, jobs, pipelines, sharing, studies, tablejobs
 
 
 def job_catalogue() -> dict:
     found = {}
-    for module in (jobs, tablejobs, pipelines):
+    for module in (jobs, tablejobs, pipelines, datasets, studies, sharing):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

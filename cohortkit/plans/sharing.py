@@ -30,9 +30,9 @@ MEASURES = ["study_day", "sex", "age", "age_category", "temperature", "pO2_satur
 LEAST_PATIENTS = 5
 
 
-def star_schema_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
+def star_schema_store(spark: SparkSession, source: str) -> SnapshotStore:
     """The published star schemas of one source folder; keys last within it."""
-    return published(spark, f"star_schema/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
+    return published(spark, f"star_schema/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}")
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str, store: SnapshotStore | None = None) -> DataFrame:
