@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.operators import clustering as K
 from cohortkit.plans import jobs
@@ -83,3 +84,35 @@ def test_clusters_of_stored_rows_are_tight_and_complete(spark, small_dir):
     assert means == sorted(means)
     distance = lambda f, k: sum((a - b) ** 2 for a, b in zip(f, means[k])) ** 0.5
     assert all(distance(f, p) <= min(distance(f, k) for k in range(3)) + 0.5 for f, p in rows)
+
+
+def test_frequent_labels_are_not_gathered_in_one_task(spark):
+    """The label table is sent to all tasks whatever its estimated size, so rows are not dealt by label."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).select(F.when(F.col("id") % 50 > 0, "M").alias("sex"))
+        plan = K.index_labels(rows, "sex")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_weighted_points_stand_for_their_rows(spark, blobs):
+    points = K.distinct_points(blobs, ["age", "sex_index"])
+    assert points.count() == 18
+    model = K.kmeans_fit(points, k=3, seed=1, weight="n_rows")
+    centers = K.centroid_table(points, model, weight="n_rows").collect()
+    assert [r["center_age"] for r in centers] == pytest.approx([10.0, 50.0, 90.0])
+    assert [r["size"] for r in centers] == [120, 120, 120]
+    [(_, cost, n)] = K.cost_by_k(points, ks=[3], weight="n_rows")
+    assert n == 3 and cost == pytest.approx(360 * (2 / 3 + 1 / 4))
+
+
+def test_centroids_and_costs_fit_distinct_points(spark, small_dir, monkeypatch):
+    """What is kept and fitted has a row per distinct point, not per case."""
+    fitted, fit = [], K.kmeans_fit
+    monkeypatch.setattr(K, "kmeans_fit", lambda df, *a, **b: fitted.append((df.count(), df.select("features").distinct().count())) or fit(df, *a, **b))
+    sizes = [r["size"] for r in jobs.kmeans_centroids(spark, small_dir).collect()]
+    assert sum(sizes) == jobs.feature_vectors(spark, small_dir).count()
+    costs = [r["cost"] for r in jobs.kmeans_cost_by_k(spark, small_dir).orderBy("k").collect()]
+    assert costs[0] > costs[-1] and all(rows == points for rows, points in fitted)
