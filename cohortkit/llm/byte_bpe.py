@@ -23,13 +23,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import read_table
+from cohortkit.llm.common import read_table, unused_name
 
 #: Split pattern published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces, words and token pairs that a worker remembers of each before it starts afresh.
 REMEMBERED = 250_000
+#: Texts whose results a worker holds at once.
+TEXTS_AT_ONCE = 500
 NO_RANK = 1 << 31
 
 _space_run = re.compile(r" \s").search
@@ -76,25 +78,26 @@ class ByteBpe:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[part] for part in parts]
 
-    def _edges(self, token: int) -> tuple[list[tuple[int, bytes]], list[tuple[int, bytes]], bool]:
-        """How a token's first and last parts grow as its bytes merge: (rank of the merge, part).
+    def _edges(self, token: int) -> tuple[tuple[int, ...], tuple[int, ...], bool]:
+        """The tokens that a token's first and last parts grow through as its bytes merge.
 
+        Each token but the first is also the rank of the merge that makes it.
         The flag says whether the merges come in order of rank.
         """
         text = self.tokens[token]
         parts, ranks = [text[i : i + 1] for i in range(len(text))], [-1]
-        first, last = [(-1, parts[0])], [(-1, parts[-1])]
+        first, last = [self.ranks[parts[0]]], [self.ranks[parts[-1]]]
         while len(parts) > 1:
             rank, i = min((self.ranks.get(a + b, NO_RANK), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == NO_RANK:
-                return first, last, False
+                return tuple(first), tuple(last), False
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
             if i == 0:
-                first.append((rank, parts[0]))
+                first.append(rank)
             if i == len(parts) - 1:
-                last.append((rank, parts[-1]))
+                last.append(rank)
             ranks.append(rank)
-        return first, last, ranks == sorted(ranks)
+        return tuple(first), tuple(last), ranks == sorted(ranks)
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether the joined bytes of two tokens merge to just these two.
@@ -107,9 +110,9 @@ class ByteBpe:
             return self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
         i = j = 0
         while True:
-            across = self.ranks.get(grown_left[i][1] + grown_right[j][1], NO_RANK)
-            next_left = grown_left[i + 1][0] if i + 1 < len(grown_left) else NO_RANK
-            next_right = grown_right[j + 1][0] if j + 1 < len(grown_right) else NO_RANK
+            across = self.ranks.get(self.tokens[grown_left[i]] + self.tokens[grown_right[j]], NO_RANK)
+            next_left = grown_left[i + 1] if i + 1 < len(grown_left) else NO_RANK
+            next_right = grown_right[j + 1] if j + 1 < len(grown_right) else NO_RANK
             if across < next_left and across <= next_right and across != NO_RANK:  # of equal ranks the leftmost merges first
                 return False
             if next_left == next_right == NO_RANK:
@@ -185,25 +188,49 @@ def codec(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     return ByteBpe(rank_file, pattern)
 
 
+def _few_at_once(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in shorter arrays."""
+    for values in batches:
+        for at in range(0, len(values), TEXTS_AT_ONCE):
+            yield values.slice(at, TEXTS_AT_ONCE)
+
+
 def encode_column(text: Column | str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column, packed as binary; null counts as empty text."""
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(rank_file, pattern)
-        for texts in batches:  # one text at a time becomes a Python object
+        for texts in _few_at_once(batches):  # one text at a time becomes a Python object
             yield pa.array((bpe.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
 
     return encoded(text)
 
 
+def round_trip_column(text: Column | str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of a text's ``token_ids``, packed as binary, and ``decoded``, the bytes that these ids stand for.
+
+    One worker does both, so only one holds the vocabulary and what it remembers.
+    """
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = codec(rank_file, pattern)
+        for texts in _few_at_once(batches):
+            ids = pa.array((bpe.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
+            decoded = pa.array((bpe.decode(x.as_py()) for x in ids), pa.binary(), size=len(texts))
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    return both(text)
+
+
 def decode_column(ids: Column | str, rank_file: bytes) -> Column:
     """Bytes of the text that packed token ids stand for; null gives empty bytes."""
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(rank_file)
-        for packed in batches:
+        for packed in _few_at_once(batches):
             yield pa.array((bpe.decode(x.as_py() or b"") for x in packed), pa.binary(), size=len(packed))
 
     return decoded(ids)
@@ -218,21 +245,27 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    """``docs`` with ``token_ids`` (packed binary) and ``n_tokens``; columns of these names are replaced."""
-    return docs.withColumn("token_ids", encode_column("text", rank_file)).withColumn(
-        "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
-    )
+def encode_documents(docs: DataFrame, rank_file: bytes, decode: bool = False) -> DataFrame:
+    """``docs`` with ``token_ids`` (packed binary) and ``n_tokens``; columns of these names are replaced.
+
+    With ``decode``, ``decoded`` has the bytes that the ids give when decoded again.
+    """
+    if decode:
+        both = unused_name(docs, "both")
+        docs = docs.withColumn(both, round_trip_column("text", rank_file))
+        docs = docs.withColumns({c: F.col(both)[c] for c in ("token_ids", "decoded")}).drop(both)
+    else:
+        docs = docs.withColumn("token_ids", encode_column("text", rank_file))
+    return docs.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def document_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every stored document, decode the ids again, and return digests of both."""
     ranks = read_vocabulary()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_documents(docs, ranks).select("doc_id", "n_tokens", "token_ids")
-    return encoded.select(
+    return encode_documents(docs, ranks, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode_column("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

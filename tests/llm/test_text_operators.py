@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -206,6 +207,16 @@ def test_byte_bpe_equals_the_tokenizer_library(docs, texts):
         assert np.frombuffer(bpe.encode(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_tokens_are_decoded_where_they_are_encoded(docs, monkeypatch):
+    """One Python step does both, a few texts at a time, null and empty texts included."""
+    monkeypatch.setattr(byte_bpe, "TEXTS_AT_ONCE", 3)
+    both = byte_bpe.encode_documents(docs, byte_bpe.read_vocabulary(), decode=True)
+    rows = both.select("text", "decoded", "token_ids", "n_tokens").collect()
+    assert all(bytes(r["decoded"]).decode() == (r["text"] or "") and len(r["token_ids"]) == 4 * r["n_tokens"] for r in rows)
+    plan = both._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("crowded", [substring_dedup.CROWDED, 2])
 def test_substrings(docs, texts, crowded, monkeypatch):
     monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
@@ -221,6 +232,30 @@ def test_substrings(docs, texts, crowded, monkeypatch):
         assert got[i]["n_spans"] == sum(k - 1 not in gone for k in gone)
 
 
+def test_strings_are_settled_in_bounded_groups(monkeypatch):
+    """Many runs in order of their part are ranked a few at a time, with the result of ranking them at once."""
+    runs = [(doc, 0, part, (f"{part:03d}" * 20).encode()) for part in range(200) for doc in (3, 1, 2)]
+    frame = pd.DataFrame(runs, columns=["doc_id", "start", "part", "run"]).assign(end=0, rank=0, second=0)
+    batches = [frame[at : at + 7] for at in range(0, len(frame), 7)]
+    at_once = pd.concat(substring_dedup._settle(iter(batches)))
+    sizes, rank = [], substring_dedup._repeated_in
+    monkeypatch.setattr(substring_dedup, "SLICE", 1000)
+    monkeypatch.setattr(substring_dedup, "_repeated_in", lambda part: sizes.append(len(part)) or rank(part))
+    got = pd.concat(substring_dedup._settle(iter(batches)))
+    assert max(sizes) < 40 and sum(sizes) == len(runs)
+    assert sorted(got["doc_id"]) == sorted(at_once["doc_id"]) == [2] * 200 + [3] * 200
+
+
+def test_repeated_parts_are_marked(spark, monkeypatch):
+    """Every repeated part is marked, and few others are, also where there are more than the table is made for."""
+    parts = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 4000)
+    frame = spark.createDataFrame([(int(p),) for p in parts[:2000]], "part long")
+    for most, others in ((30, 0.1), (12, 0.6)):
+        monkeypatch.setattr(substring_dedup, "MOST_MARKS", most)
+        marked = substring_dedup._marked(parts.view(np.uint64), substring_dedup._marks(frame))
+        assert marked[:2000].all() and marked[2000:].mean() < others
+
+
 def test_languages_are_told_apart(spark):
     """Two invented languages with different syllables."""
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["scht", "ern", "ung", "eff"]}
