op6_pii_surrogates: rule out most places of a text before trying the entity patterns

Symptom: Finding personal data took 1287 CPU seconds per GB of documents, nearly all of it in two stages that search every text.
Evidence: At each character the search tried nine patterns in turn, though inside a word only those that begin with a digit, "+" or "(" can match, and names only begin with a capital.
Fix: The combined pattern looks at the character and the one before it first, and tries the number patterns and names only where they can begin. What it finds is the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1074 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 15345 -> 2345 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 12.19 GB, longest task 151 -> 28 s, peak JVM execution memory of a task 119 -> 119 MB; with hot keys, at 0.6 GB of input CPU 450 -> 311 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -39,11 +39,23 @@ PATTERNS = {
     "card": r"(?<!\d)(?:\d{4}[ -]){3}\d{1,7}(?!\d)|(?<!\d)\d{13,19}(?!\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|(?<!\d)\+\d{8,15}(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLED}*{_GIVEN}{_BETWEEN}* {_SURNAME}|{_TITLED}+(?:{_PARTICLE} )*{_SURNAME}(?: {_SURNAME})?)",
+    "name": rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{_TITLED}*{_GIVEN}{_BETWEEN}* {_SURNAME}|{_TITLED}+(?:{_PARTICLE} )*{_SURNAME}(?: {_SURNAME})?)",
 }
 #: What a key, password or number keeps of its start: its label, country or issuer.
 FIXED_STARTS = r"(?i)^((?:password|passwd|pwd|secret|api_?key|token)\s?[=:]\s?[\"']?|AKIA|[A-Z]{2}(?=\d{2})|\+\d{1,3}(?=[ .(-])|\d(?=[\d -]{12,}$)|)"
-ANY_ENTITY = "|".join(PATTERNS.values())
+
+
+def _either(*kinds: str) -> str:
+    return "|".join(PATTERNS[k] for k in kinds)
+
+
+#: Any entity. After a Latin letter only what begins with a digit, "+" or "(" can start. That is
+#: looked at first, as it spares most places of a text the patterns themselves.
+ANY_ENTITY = (
+    r"(?<![A-Za-z](?![\d+(]))(?:"
+    + _either("email", "key", "password", "iban")
+    + rf"|(?=[\d+(])(?:{_either('address', 'card', 'phone', 'number')})|{PATTERNS['name']})"
+)
 
 #: Characters are replaced by others of the same group.
 ALPHABETS = [

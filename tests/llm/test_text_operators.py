@@ -403,6 +403,19 @@ def test_surrogates(spark):
     assert not re.search("ann@|bob@|firm|7946|10.1.2.3", " ".join(got[:2]), re.I)
 
 
+def test_any_entity_finds_what_the_single_patterns_find(spark):
+    """Made-up entities of every kind, at word starts and glued to letters, digits and signs."""
+    entities = ["ann@firm.com", "sk-" + "aB3" * 6, "0a" * 16, "Token=abc123", "DE02 1203 0000 0000 2020 51", "10.1.2.3", "4111 1111 1111 1111", "(020) 7946-0958"]
+    entities += ["+442079460958", "123-45-6789", "Élodie van der Berg", "Mrs O'Neill", "Юлия Петрова", "12", "(", "+", ""]
+    around = ["", " ", "x", "Z", "é", "7", "-", "(", "+", ".", "_", "@", "'", "ж", "xyz ", "\n"]
+    rows = [(f"{a}{e}{b}",) for e in entities for a in around for b in around] + [(None,)]
+    found = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    plain = "|".join(p.removeprefix(r"(?=\p{Lu})") for p in surrogates.PATTERNS.values())
+    both = spark.createDataFrame(rows, "text string").select("text", found(surrogates.ANY_ENTITY).alias("new"), found(plain).alias("plain"))
+    assert both.where("size(plain) > 0").count() > 1000
+    assert both.where("not (new <=> plain)").collect() == []
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     """Two-letter mailboxes: more entities than can all get different first surrogates."""
     mails = spark.createDataFrame([(f"{a}{b}@x.example",) for a in "bcdfghjk" for b in "bcdfghjk"], "mention string")
