op6_pii_surrogates: search each text once to list its entities

Symptom: Listing the entities of all documents took more CPU time than replacing them, though replacing does more.
Evidence: The plan filtered texts on the size of their list of entities before it exploded the list, and worked that list out again for the filter: 12 search expressions where 2 are needed. If two entities drew the same surrogate, all texts were searched again to find those that mention them.
Fix: The list is exploded without that filter, and each mention is stored with its text's hash, so that the texts to correct are found among the stored mentions.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1074 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 15345 -> 2345 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 12.19 GB, longest task 151 -> 28 s, peak JVM execution memory of a task 119 -> 119 MB; with hot keys, at 0.6 GB of input CPU 450 -> 311 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -233,14 +233,15 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     marked = marked.withColumn("_surnames", surnames).withColumn("_pattern", F.when(F.size("_surnames") > 0, alone).otherwise(ANY_ENTITY))
     again = F.when(F.size("_surnames") > 0, F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))).otherwise(F.col("_found"))
     marked = marked.withColumn("_found", again).drop("_surnames")
-    mentions = store(marked.select(F.explode("_found").alias("mention")).distinct(), "mentions")
-    again = store(redrawn_entities(mentions, key), "redrawn")
-    # Surrogates of redrawn entities reach only the texts that mention one.
     text_key = F.xxhash64("text")
+    # explode_outer, as Spark would search every text once more to leave out empty arrays before an explode.
+    mentions = marked.select(text_key.alias("_key"), F.explode_outer("_found").alias("mention"))
+    mentions = store(mentions.where("mention is not null"), "mentions")
+    again = store(redrawn_entities(mentions.select("mention").distinct(), key), "redrawn")
+    # Surrogates of redrawn entities reach only the texts that mention one.
     affected = (
-        marked.where(F.size("_found") > 0)
-        .select(text_key.alias("_key"), F.explode(_entities(F.array_distinct("_found"))).alias("e"))
-        .select("_key", F.explode(F.array("e.identity", "e.given")).alias("identity"))
+        mentions.select("_key", F.inline(_entities(F.array("mention"))))
+        .select("_key", F.explode(F.array("identity", "given")).alias("identity"))
         .join(broadcast_if_small(again), "identity")
         .groupBy("_key")
         .agg(F.map_from_entries(F.collect_set(F.struct("identity", "draw"))).alias("_draws"))

@@ -426,6 +426,18 @@ def test_clashing_surrogates_are_drawn_again(spark):
     assert len(set(new)) == 64 and not set(new) & {r["mention"] for r in mails.collect()}
 
 
+def test_texts_are_searched_once_to_list_their_entities(spark, monkeypatch):
+    """Made-up people whose short surnames clash, so that some are drawn again."""
+    plans, store = [], surrogates.store
+    monkeypatch.setattr(surrogates, "store", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df, name))
+    rows = [(f"Dr {a}{b}",) for a in "BCDFGHJKLM" for b in "aeiou"] + [("Dr Ba met Dr Ba.",), ("Dr Ba met Dr Ba.",), ("",), (None,)]
+    new = surrogates.replace_entities(spark.createDataFrame(rows, "text string").repartition(2), "key")
+    searches = [n for p in plans if (n := p.count("regexp_extract_all(text"))]
+    assert searches == [2]  # for all entities, and again with the surnames found
+    got = Counter((r["text"], r["n_replaced"]) for r in new.collect())
+    assert len(got) == 53 and max(got.values()) == 2 and got["", 0] == got[None, 0] == 1
+
+
 def test_people_are_found_without_titles_and_stay_apart(spark):
     """Made-up people who share a surname."""
     given = "Adam Alan Albert Brian Carl Daniel David Eric Felix Frank George Henry Hugo John Karl Kevin Leon Louis Martin Peter".split()
