@@ -45,7 +45,7 @@ def publish_cleaned_table(spark: SparkSession, cleaned: DataFrame, run_dir: str,
 def publish_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the case rows and store them as the laid-out catalog table (replacing it)."""
     run = new_run_dir(spark, "publish_case_table")
-    return publish_cleaned_table(spark, cleaned_rows(spark, data_dir), run)
+    return publish_cleaned_table(spark, cleaned_rows(spark, data_dir, whole_rows=True), run)
 
 
 def covid_cohort_from_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators import cleaning as C
 from cohortkit.operators import relational as R
 from cohortkit.operators import summaries as S
 from cohortkit.plans.cleaning import clean_cases, enrich_cases
@@ -116,6 +117,16 @@ def test_mode_is_taken_after_the_age_filter_and_before_deduplication(spark):
     assert 4 not in filled
 
 
+def test_whole_rows_are_collapsed_like_others(spark):
+    # Copies, a repeated id, null keys, and a key whose rows differ, of which any one may stay.
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "b", "x"), (1, None, None), (1, None, None), (None, None, "y"), (None, None, "y"), (2, "a", "p"), (2, "a", "q")]
+    df = spark.createDataFrame(rows, "id long, at string, other string").repartition(3)
+    for some in (df, df.limit(0)):
+        plain, whole = C.deduplicate(some, ["id", "at"]), C.deduplicate(some, ["id", "at"], whole_rows=True)
+        assert whole.schema == plain.schema and whole.count() == plain.count()
+        assert whole.where("id <=> 1 or id is null").exceptAll(plain).isEmpty()
+
+
 def test_all_null_sex_stays_null_and_nan_age_is_imputed(spark):
     rows = [(1, None, float("nan"), None), (2, None, None, "covid19 pneumonia")]
     df = spark.createDataFrame(rows, "record_id long, sex string, age double, finding string")

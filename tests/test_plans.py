@@ -41,6 +41,13 @@ def test_cohort_from_table_prunes_partitions(spark, small_dir):
     assert "COVID-19" in plan
 
 
+def test_published_rows_are_shuffled_as_they_are(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tablejobs, "publish_cleaned_table", lambda spark, cleaned, run: cleaned)
+    plan = _final_plan(tablejobs.publish_case_table(spark, small_dir)).split("Initial Plan")[0]
+    assert "first(clinical_notes" not in plan
+    assert "Partial" in plan[plan.index("WindowGroupLimit") :]
+
+
 def test_bucketed_table_is_counted_before_the_shuffle(spark, small_dir):
     plan = _final_plan(tablejobs.sex_view_counts(spark, small_dir)).split("Initial Plan")[0]
     assert plan.count("Exchange") == 1 and "Bucketed: true" not in plan
