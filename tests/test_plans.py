@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cohortkit.operators import relational as R
 from cohortkit.operators import summaries as S
 from cohortkit.plans import jobs, tablejobs
@@ -41,9 +43,10 @@ def test_cohort_from_table_prunes_partitions(spark, small_dir):
     assert "COVID-19" in plan
 
 
-def test_published_rows_are_shuffled_as_they_are(spark, small_dir, monkeypatch):
+@pytest.mark.parametrize("job", [tablejobs.publish_case_table, tablejobs.covid_cohort_from_table])
+def test_published_rows_are_shuffled_as_they_are(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(tablejobs, "publish_cleaned_table", lambda spark, cleaned, run: cleaned)
-    plan = _final_plan(tablejobs.publish_case_table(spark, small_dir)).split("Initial Plan")[0]
+    plan = _final_plan(job(spark, small_dir)).split("Initial Plan")[0]
     assert "first(clinical_notes" not in plan
     assert "Partial" in plan[plan.index("WindowGroupLimit") :]
 
